@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.compare import align_schemas as align
+from tidewater.jobs.feed_jobs import APPLY_CHANGES_SQL
 from tidewater.jobs.finvault import ACCOUNT_KEYS, lake
 from tidewater.operators import changes as ch
 from tidewater.operators import snapshots
@@ -141,10 +142,8 @@ SELECT *, 'update_postimage', CAST(1 AS BIGINT) FROM n WHERE account_id IN (SELE
 """
 
 
-def reconcile_target_sql(apply_changes_sql: str) -> str:
-    """Reference SQL for the reconciliation, given SQL of the merged target."""
-    return f"""
-WITH t AS ({apply_changes_sql}), c AS (SELECT * FROM account_current)
+RECONCILE_TARGET_SQL = f"""
+WITH t AS ({APPLY_CHANGES_SQL}), c AS (SELECT * FROM account_current)
 SELECT coalesce(t.account_id, c.account_id) AS account_id,
   CASE WHEN t.account_id IS NULL THEN 'missing_in_target'
        WHEN c.account_id IS NULL THEN 'extra_in_target' ELSE 'different' END AS issue,

@@ -97,14 +97,24 @@ def upsert_timestamp_checkpoint(existing: DataFrame, updates: DataFrame) -> Data
 
 
 class CheckpointStore:
-    """A checkpoint table at a path, read and replaced as a whole."""
+    """A checkpoint table at a path, read and replaced as a whole.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = VERSION_CHECKPOINT_SCHEMA):
+    `seed` names an existing checkpoint table to start from when `path` holds
+    none yet, such as the table an earlier deployment kept elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = VERSION_CHECKPOINT_SCHEMA,
+                 seed: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.seed = seed
 
     def read(self) -> DataFrame:
+        if self.seed is not None and not VersionedTable(self.spark, self.path).exists():
+            seeded = read_table(self.spark, self.seed)
+            if seeded is not None:
+                return _conform(seeded, self.schema)
         return read_checkpoints(self.spark, self.path, self.schema)
 
     def save_versions(self, updates: DataFrame) -> None:
