@@ -77,3 +77,10 @@ def utc_literal(value: _dt.datetime | str) -> Column:
     delta = value - epoch
     micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
     return F.timestamp_micros(F.lit(micros))
+
+
+def as_utc(value: _dt.datetime | None) -> _dt.datetime | None:
+    """An aware UTC datetime from a value collected from Spark (naive values are local time)."""
+    if value is None:
+        return None
+    return value.astimezone(_dt.timezone.utc)

@@ -84,7 +84,7 @@ def order_changes(feed: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return feed.orderBy(*order)
 
 
-def _pick_order(rows: DataFrame) -> Column:
+def pick_order(rows: DataFrame) -> Column:
     """Ordering of candidate rows for one key, best last.
 
     Highest version first; within a version a non-delete beats a delete and a
@@ -139,7 +139,7 @@ def latest_changes(
 def _pick_last(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     picked = (
         rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in columns]), _pick_order(rows)).alias(_PICK))
+        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in columns]), pick_order(rows)).alias(_PICK))
         .select(f"{_PICK}.*")
     )
     return applicable_changes(picked)
@@ -238,7 +238,7 @@ def key_history_intervals(feed: DataFrame, keys: str | Sequence[str]) -> DataFra
     columns = rows.columns
     per_version = (
         rows.groupBy(*keys, COMMIT_VERSION)
-        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in columns]), _pick_order(rows)).alias(_PICK))
+        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in columns]), pick_order(rows)).alias(_PICK))
         .select(f"{_PICK}.*")
     )
     kept = applicable_changes(per_version)

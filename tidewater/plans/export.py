@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timeutil import utc_date
+from tidewater.functions.timeutil import as_utc, utc_date
 from tidewater.operators import ranges
 from tidewater.operators.changes import COMMIT_VERSION, drop_change_metadata, drop_preimages, latest_changes
 from tidewater.sinks.files import ExportFormatError, default_file_name, export_format, export_single_file
@@ -237,7 +237,7 @@ def export_name(p, run_time: _dt.datetime) -> str:
     try:
         if p["file_name_style"] == "weekly_report" and p["environment"] is not None:
             run = p["last_run_time"]
-            start = run.astimezone(_dt.timezone.utc).date() if run is not None else _dt.date(run_time.year, 1, 1)
+            start = as_utc(run).date() if run is not None else _dt.date(run_time.year, 1, 1)
             return (f"weekly_report_{start.isoformat()}_to_{run_time.astimezone(_dt.timezone.utc).date().isoformat()}"
                     f"_{REPORT_LABEL}_{p['environment']}")
     except (AttributeError, TypeError, ValueError):

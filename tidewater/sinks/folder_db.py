@@ -22,19 +22,25 @@ from tidewater.sinks.tables import VersionedTable
 class FolderDatabase:
     """Tables under `root/<schema>/<table>`, replaced version by version."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, seeds: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.seeds = dict(seeds or {})
         self._pending: list[tuple[VersionedTable, str]] | None = None
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name.replace('.', '/')}")
 
-    def exists(self, name: str) -> bool:
-        return self.table(name).exists()
-
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        return self.table(name).read(schema)
+        """A table's current rows; a table never written yet reads from its seed, if one is given."""
+        df = self.table(name).read(schema)
+        if df is None and name in self.seeds:
+            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+            df = reader.parquet(self.seeds[name])
+        return df
+
+    def exists(self, name: str) -> bool:
+        return self.table(name).exists() or name in self.seeds
 
     def _save(self, name: str, df: DataFrame) -> None:
         table = self.table(name)
@@ -72,13 +78,37 @@ class FolderDatabase:
         self._save(name, df if current is None else current.unionByName(df))
 
     def merge(self, net: DataFrame, name: str, keys: Sequence[str], *, schema: StructType | None = None) -> None:
-        """Apply net changes (one row per key with `_change_type`) to a table.
+        """Apply net changes (one row per key with `_change_type`) to a table through a staging table.
 
-        A missing table starts empty with `schema`, or the changes' own columns.
+        The changes are first written to `<table>_temp_load`, the new contents
+        are computed from the staged copy in one pass, and the staging table is
+        dropped afterwards whatever happens. A missing table starts empty with
+        `schema`, or the changes' own columns.
         """
-        current = self.read(name)
-        if current is None:
-            if schema is None:
-                schema = StructType([f for f in net.schema.fields if f.name != CHANGE_TYPE])
-            current = self.spark.createDataFrame([], schema)
-        self._save(name, apply_changes(current, net, keys))
+        staging_name = staging_table_name(name)
+        staging = self.table(staging_name)
+        folder = staging.stage(net)
+        staging.publish(folder)
+        try:
+            staged = staging.read()
+            current = self.read(name)
+            if current is None:
+                if schema is None:
+                    schema = StructType([f for f in net.schema.fields if f.name != CHANGE_TYPE])
+                current = self.spark.createDataFrame([], schema)
+            self._save(name, apply_changes(current, staged, keys))
+        finally:
+            self.drop(staging_name)
+
+    def drop(self, name: str) -> None:
+        """Remove a table this object created in the current run (staging tables)."""
+        table = self.table(name)
+        if table.fs.exists(table.path):
+            table.fs.delete(table.path)
+
+
+def staging_table_name(name: str) -> str:
+    """`<table>_temp_load`, the staging table of a merge."""
+    from tidewater.sinks.jdbc import SqlServerDialect
+
+    return SqlServerDialect().staging_name(name)
