@@ -7,6 +7,10 @@ encoder for values wider than 18 digits, an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import base64
+import decimal
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -134,11 +138,6 @@ def decimal_to_bytes_base64(value: Column, scale: int, *, source_scale: int | No
 
 
 def _wide_decimal_to_base64(scale: int):
-    import base64
-    import decimal
-
-    import pandas as pd
-
     @F.pandas_udf("string")
     def encode(values: pd.Series) -> pd.Series:
         def one(v):
