@@ -47,6 +47,10 @@ CSV_OPTIONS = {
 }
 
 
+# Null marker used only when reading CSV exports back (see read_export).
+CSV_READ_NULL = "\u0000"
+
+
 class ExportFormatError(ValueError):
     """The requested export format is not json, csv or parquet."""
 
@@ -119,13 +123,7 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
 
 def _publish(fs: FileSystem, src: str, dst: str) -> None:
     """Move a finished file into place, replacing an earlier file of that name in one rename."""
-    jvm = fs._jvm
-    path_src, path_dst = fs._path(src), fs._path(dst)
-    fs.mkdirs(str(path_dst.getParent().toString()))
-    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path_dst.toUri(), fs._conf)
-    opts = fs.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    ctx.rename(path_src, path_dst, opts)
+    fs.replace_file(src, dst)
 
 
 def export_single_file(
@@ -247,6 +245,10 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema: StructType | N
     if fmt == "csv":
         opts = {k: v for k, v in dict(CSV_OPTIONS, **(options or {})).items()
                 if k not in ("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")}
+        # Spark's reader turns both an unquoted empty field and "" into the
+        # null text before comparing; naming a null text that never occurs
+        # keeps "" as empty text while an unquoted empty field still reads as null.
+        opts["nullValue"] = CSV_READ_NULL
         opts["emptyValue"] = ""
         return reader.options(**opts).csv(path)
     if fmt == "json":

@@ -23,6 +23,26 @@ class FileSystem:
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self._conf)
 
+    def _checksummed(self, fs) -> bool:
+        return bool(self._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem").isInstance(fs))
+
+    def _plain_fs(self, path: str):
+        """The file system without Hadoop's local checksum side files (`.name.crc`)."""
+        fs = self._fs(path)
+        return fs.getRawFileSystem() if self._checksummed(fs) else fs
+
+    def replace_file(self, src: str, dst: str) -> None:
+        """Rename `src` over `dst` in one step, replacing an earlier file of that name."""
+        outer = self._fs(dst)
+        p_src, p_dst = self._path(src), self._path(dst)
+        outer.mkdirs(p_dst.getParent())
+        if self._checksummed(outer) and outer.getRawFileSystem().rename(p_src, p_dst):
+            return
+        ctx = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(p_dst.toUri(), self._conf)
+        opts = self.spark.sparkContext._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        opts[0] = self._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        ctx.rename(p_src, p_dst, opts)
+
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
@@ -67,7 +87,7 @@ class FileSystem:
         return bool(self._fs(path).delete(self._path(path), recursive))
 
     def write_text(self, path: str, text: str, overwrite: bool = True) -> None:
-        out = self._fs(path).create(self._path(path), overwrite)
+        out = self._plain_fs(path).create(self._path(path), overwrite)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
@@ -89,7 +109,7 @@ class FileSystem:
         stays flat whatever the size of the parts.
         """
         copy = self._jvm.org.apache.commons.io.IOUtils
-        fs_out = self._fs(target)
+        fs_out = self._plain_fs(target)
         out = fs_out.create(self._path(target), True)
         try:
             if head:
