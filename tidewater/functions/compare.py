@@ -40,7 +40,8 @@ def comparable(c: Column, dt: DataType) -> Column:
                 entries,
                 lambda e: F.struct(e["key"].alias("key"), comparable(e["value"], dt.valueType).alias("value")),
             )
-        return F.array_sort(entries)
+        # sort_array orders with Spark's native comparator (array_sort would run a lambda per pair).
+        return F.sort_array(entries)
     if isinstance(dt, ArrayType):
         return F.transform(c, lambda x: comparable(x, dt.elementType))
     fields = [comparable(c[f.name], f.dataType).alias(f.name) for f in dt.fields]

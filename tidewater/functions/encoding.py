@@ -98,9 +98,16 @@ def decimal_from_bytes(b: Column, scale: int, *, signed: bool = True, precision:
 
         return F.aggregate(idx, zero, step)
 
-    magnitude = F.when(negative, (fold(True) + F.lit(1)).cast(DecimalType(38, 0))).otherwise(fold(False))
-    magnitude = F.when(F.length(h) == 0, zero).otherwise(magnitude)
-    out = _shift_point(magnitude.cast("string"), negative, scale, precision)
+    # Up to 7 bytes the value fits a 64-bit integer: one `conv` instead of a fold over the bytes.
+    short = F.conv(h, 16, 10).cast("decimal(20,0)")
+    short_mag = F.when(negative, F.pow(F.lit(2), n_bytes * 8).cast("decimal(20,0)") - short).otherwise(short)
+    long_mag = F.when(negative, (fold(True) + F.lit(1)).cast(DecimalType(38, 0))).otherwise(fold(False))
+    magnitude = (
+        F.when(F.length(h) == 0, zero.cast("string"))
+        .when(n_bytes <= 7, short_mag.cast("decimal(20,0)").cast("string"))
+        .otherwise(long_mag.cast("string"))
+    )
+    out = _shift_point(magnitude, negative, scale, precision)
     return F.when(b.isNull(), F.lit(None).cast(DecimalType(precision, scale))).otherwise(out)
 
 

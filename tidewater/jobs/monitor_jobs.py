@@ -53,9 +53,12 @@ def validate_feed(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
-def quarantine_counts(quarantined: DataFrame) -> DataFrame:
-    """Rows per quarantine reason."""
-    return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per quarantine reason of the accounts feed."""
+    lk = lake(spark, root)
+    history = lk.table("table_history").where(F.col("table_name") == F.lit(ACCOUNTS)).select("version")
+    _, quarantined = mon.validate_feed(lk.table("account_feed"), "account_id", history)
+    return mon.reason_counts(quarantined)
 
 
 CHANGE_VOLUME_BY_DAY_SQL = """
@@ -96,6 +99,8 @@ WHERE operation IS NULL
    OR (feed_time IS NOT NULL AND feed_time IS DISTINCT FROM history_time)
 """
 
+QUARANTINE_COUNTS_SQL_TEMPLATE = "SELECT reason, count(*) AS rows FROM ({validate}) GROUP BY reason"
+
 VALIDATE_FEED_SQL = """
 WITH numbered AS (
   SELECT *, row_number() OVER (PARTITION BY account_id, account_no, holder_name, email, status, currency, balance,
@@ -115,3 +120,5 @@ labeled AS (
   FROM numbered n)
 SELECT * EXCLUDE (copy_no) FROM labeled WHERE reason IS NOT NULL
 """
+
+QUARANTINE_COUNTS_SQL = QUARANTINE_COUNTS_SQL_TEMPLATE.format(validate=VALIDATE_FEED_SQL)

@@ -153,6 +153,11 @@ def validate_feed(feed: DataFrame, keys: str | Sequence[str], known_versions: Da
     return clean, quarantined
 
 
+def reason_counts(quarantined: DataFrame) -> DataFrame:
+    """Rows per quarantine reason."""
+    return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def replicate(df: DataFrame, count_column: str, chunk: int = 10_000) -> DataFrame:
     """Emit each row `count_column` times, in chunks of at most `chunk` rows per generated task slice.
 
