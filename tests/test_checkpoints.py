@@ -83,3 +83,43 @@ def test_missing_checkpoint_table_is_created_empty(spark, scratch):
     store = ck.CheckpointStore(spark, path)
     store.save_versions(ck.version_update(spark, [("t", "s3", 4, T)]))
     assert ck.saved_version(store.read(), "t", "s3") == 4
+
+
+def test_schedule_run_times(spark):
+    from tidewater.plans.schedule import run_times, schedule_fields
+
+    assert schedule_fields("0 0 2 ? * SUN *")["weekday"] == {1}
+    sched = spark.createDataFrame([("0 30 1 * * ?",), ("0 0 2 ? * SUN *",), ("bad",)], "schedule string")
+    start, end = dt.datetime(2026, 1, 1, tzinfo=UTC), dt.datetime(2027, 1, 1, tzinfo=UTC)
+    runs = run_times(spark, sched, start, end).collect()
+    daily = sorted(r["run_time"].astimezone(UTC) for r in runs if r["schedule"] == "0 30 1 * * ?")
+    weekly = sorted(r["run_time"].astimezone(UTC) for r in runs if r["schedule"] == "0 0 2 ? * SUN *")
+    assert len(daily) == 365 and daily[0] == dt.datetime(2026, 1, 1, 1, 30, tzinfo=UTC)
+    assert len(weekly) == 52 and weekly[0] == dt.datetime(2026, 1, 4, 2, 0, tzinfo=UTC)
+    assert all(w.weekday() == 6 for w in weekly)
+
+
+def test_group_runs_match_a_brute_force_plan(spark):
+    from tidewater.plans.schedule import plan_group_runs
+
+    start, end = dt.datetime(2026, 1, 1, tzinfo=UTC), dt.datetime(2026, 2, 1, tzinfo=UTC)
+    targets = spark.createDataFrame([("t", "0 0 2 ? * SUN *"), ("u", "0 30 1 * * ?")], "source_table string, schedule string")
+    commits = [("t", v, dt.datetime(2026, 1, 1, tzinfo=UTC) + dt.timedelta(hours=13 * v)) for v in range(50)]
+    commits += [("u", v, dt.datetime(2026, 1, 3, 1, 30, tzinfo=UTC) + dt.timedelta(days=v)) for v in range(5)]
+    history = spark.createDataFrame(commits, "table_name string, version bigint, timestamp timestamp")
+    ckpt = spark.createDataFrame([("t", None, 3, "s3")], ck.VERSION_CHECKPOINT_SCHEMA)
+    counts = spark.createDataFrame([("t", v, 2) for v in range(50)], "source_table string, version bigint, rows bigint")
+    got = sorted((r["source_table"], r["run_time"].astimezone(UTC), r["min_version"], r["max_version"], r["rows"])
+                 for r in plan_group_runs(spark, targets, history, ckpt, counts, start, end).collect())
+    sundays = [dt.datetime(2026, 1, d, 2, tzinfo=UTC) for d in (4, 11, 18, 25)]
+    daily = [dt.datetime(2026, 1, d, 1, 30, tzinfo=UTC) for d in range(1, 32)]
+    want = []
+    for table, runs, saved, per_row in (("t", sundays, 3, 2), ("u", daily, None, 0)):
+        prev = None
+        for run in runs:
+            vs = [v for name, v, ts in commits if name == table and (saved is None or v > saved)
+                  and ts <= run and (prev is None or ts > prev)]
+            if vs:
+                want.append((table, run, min(vs), max(vs), per_row * len(vs)))
+            prev = run
+    assert got == sorted(want)

@@ -271,3 +271,18 @@ WHERE _change_type IS NOT NULL AND _change_type <> 'update_preimage'
   AND _commit_version BETWEEN (SELECT max(_commit_version) // 4 FROM account_feed)
                           AND (SELECT max(_commit_version) // 2 FROM account_feed)
 """
+
+
+def scheduled_group_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every 2026 run of each export schedule group: the versions and feed rows it exports."""
+    from tidewater.plans.schedule import plan_group_runs
+
+    lk = lake(spark, root)
+    counts = None
+    for table, name in FEEDS.items():
+        per_version = drop_preimages(lk.table(name)).groupBy(F.col(COMMIT_VERSION).alias("version")).agg(
+            F.count(F.lit(1)).alias("rows")).withColumn("source_table", F.lit(table))
+        counts = per_version if counts is None else counts.unionByName(per_version)
+    start, end = _dt.datetime(2026, 1, 1, tzinfo=UTC), _dt.datetime(2027, 1, 1, tzinfo=UTC)
+    return plan_group_runs(spark, lk.table("export_targets"), lk.table("table_history"), lk.table("export_status"),
+                           counts, start, end)
