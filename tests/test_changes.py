@@ -127,3 +127,15 @@ def test_reduction_plan_has_no_python_and_one_exchange(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Window" not in plan
+
+
+def test_intervals_cross_version_blocks(spark):
+    # One key changing in every version, with versions spread over several blocks.
+    rows = [(1, f"s{v}", "update_postimage" if v else "insert", v, at(v)) for v in range(0, 40)]
+    rows += [(1, "gone", "delete", 40, at(40)), (1, "back", "insert", 43, at(43))]
+    feed = spark.createDataFrame(rows, SCHEMA)
+    got = {r["valid_from_version"]: (r["valid_to_version"], r["is_current"])
+           for r in ch.key_history_intervals(feed, "id", block=7).collect()}
+    want = {v: (v + 1, False) for v in range(0, 40)}
+    want[43] = (None, True)
+    assert got == want

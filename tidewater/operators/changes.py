@@ -224,14 +224,24 @@ def state_as_of(feed: DataFrame, keys: str | Sequence[str], version: int) -> Dat
     return net.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).select(*[F.col(f"`{c}`") for c in source_columns(net)])
 
 
-def key_history_intervals(feed: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+# Versions per block when finding each state's end: a key's states are numbered
+# within blocks of this many versions, so a key with very many versions is
+# spread over many window partitions instead of one.
+VERSION_BLOCK = 1024
+
+
+def key_history_intervals(feed: DataFrame, keys: str | Sequence[str], *, block: int = VERSION_BLOCK) -> DataFrame:
     """Validity intervals: one row per state each key held, with its start and end.
 
     Per key and version the net row is chosen as in :func:`latest_changes`;
     versions whose net change is not applicable are skipped. Each non-delete
     opens a state that ends at the key's next kept version or stays current.
-    The per-version reduction is an aggregate, so the window below sees one
-    row per key and version, not every raw change.
+
+    The per-version reduction is an aggregate. Finding the next kept version
+    is done in two levels so no task holds a whole key: a window over
+    (key, version block) links versions inside a block, and a window over the
+    much smaller list of (key, block, first version) links each block's last
+    version to the next block's first.
     """
     keys = _keys(keys)
     rows = non_null_keys(drop_preimages(feed), keys)
@@ -241,19 +251,27 @@ def key_history_intervals(feed: DataFrame, keys: str | Sequence[str]) -> DataFra
         .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in columns]), pick_order(rows)).alias(_PICK))
         .select(f"{_PICK}.*")
     )
-    kept = applicable_changes(per_version)
-    w = Window.partitionBy(*keys).orderBy(F.col(COMMIT_VERSION))
-    with_next = kept.select(
+    kept = applicable_changes(per_version).withColumn("__block", F.floor(F.col(COMMIT_VERSION) / F.lit(block)))
+    inner = Window.partitionBy(*keys, "__block").orderBy(F.col(COMMIT_VERSION))
+    linked = kept.select(
         "*",
-        F.lead(COMMIT_VERSION).over(w).alias("valid_to_version"),
-        F.lead(COMMIT_TIMESTAMP).over(w).alias("valid_to"),
+        F.lead(COMMIT_VERSION).over(inner).alias("__next_v"),
+        F.lead(COMMIT_TIMESTAMP).over(inner).alias("__next_t"),
+    )
+    firsts = kept.groupBy(*keys, "__block").agg(
+        F.min(F.struct(F.col(COMMIT_VERSION).alias("v"), F.col(COMMIT_TIMESTAMP).alias("t"))).alias("__first")
     )
-    states = with_next.where(F.col(CHANGE_TYPE) != F.lit(DELETE))
+    outer = Window.partitionBy(*keys).orderBy(F.col("__block"))
+    following = firsts.select(*keys, "__block", F.lead("__first").over(outer).alias("__following"))
+    joined = linked.join(following, [*keys, "__block"], "inner")
+    states = joined.where(F.col(CHANGE_TYPE) != F.lit(DELETE))
+    end_v = F.coalesce(F.col("__next_v"), F.col("__following.v"))
+    end_t = F.when(F.col("__next_v").isNotNull(), F.col("__next_t")).otherwise(F.col("__following.t"))
     return states.select(
-        *[F.col(f"`{c}`") for c in source_columns(states) if c not in ("valid_to_version", "valid_to")],
+        *[F.col(f"`{c}`") for c in source_columns(rows)],
         F.col(COMMIT_VERSION).alias("valid_from_version"),
         F.col(COMMIT_TIMESTAMP).alias("valid_from"),
-        "valid_to_version",
-        "valid_to",
-        F.col("valid_to_version").isNull().alias("is_current"),
+        end_v.alias("valid_to_version"),
+        end_t.alias("valid_to"),
+        end_v.isNull().alias("is_current"),
     )
