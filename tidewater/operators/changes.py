@@ -137,10 +137,13 @@ def latest_changes(
 
 
 def _pick_last(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    values = [c for c in columns if c not in keys]
     picked = (
         rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in columns]), pick_order(rows)).alias(_PICK))
-        .select(f"{_PICK}.*")
+        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in values]), pick_order(rows)).alias(_PICK))
+        # Keys come from the grouping itself, so the result stays partitioned by key
+        # and a later join or merge on the key needs no second shuffle.
+        .select(*[F.col(f"`{c}`") if c in keys else F.col(f"{_PICK}.`{c}`").alias(c) for c in columns])
     )
     return applicable_changes(picked)
 
@@ -205,16 +208,27 @@ def apply_changes(target: DataFrame, net: DataFrame, keys: str | Sequence[str])
     nothing; untouched target rows stay. Columns follow the target's schema,
     and a target column the changes do not carry is null in replaced rows.
     Applying the same changes twice gives the same result.
+
+    One full outer join on the key does all of it, so the changes are computed
+    once and, coming from an aggregate on the key, are not shuffled again.
     """
     keys = _keys(keys)
     types = {f.name: f.dataType for f in target.schema.fields}
-    kept = target.join(net.select(*keys), keys, "left_anti")
-    upserts = net.where(F.col(CHANGE_TYPE) != F.lit(DELETE))
-    present = set(upserts.columns)
-    upserts = upserts.select(
-        *[F.col(f"`{c}`") if c in present else F.lit(None).cast(types[c]).alias(c) for c in target.columns]
+    present = set(net.columns)
+    values = [c for c in target.columns if c not in keys]
+    t = target.select(*[F.col(f"`{c}`") for c in target.columns], F.lit(True).alias("__in_target"))
+    n = net.select(
+        *[F.col(f"`{k}`") for k in keys],
+        *[(F.col(f"`{c}`") if c in present else F.lit(None).cast(types[c])).alias(f"__new_{c}") for c in values],
+        F.col(CHANGE_TYPE).alias("__type"),
+    )
+    joined = t.join(n, keys, "full_outer")
+    changed = F.col("__type").isNotNull()
+    out = joined.where(~(changed & (F.col("__type") == F.lit(DELETE))))
+    return out.select(
+        *[F.col(f"`{c}`") if c in keys else F.when(changed, F.col(f"`__new_{c}`")).otherwise(F.col(f"`{c}`")).alias(c)
+          for c in target.columns]
     )
-    return kept.unionByName(upserts)
 
 
 def state_as_of(feed: DataFrame, keys: str | Sequence[str], version: int) -> DataFrame:
