@@ -52,6 +52,10 @@ PAIRS = [
     (export_jobs.export_csv, export_jobs.EXPORT_CSV_SQL),
     (export_jobs.export_parquet, export_jobs.EXPORT_PARQUET_SQL),
     (export_jobs.export_partitioned, export_jobs.EXPORT_PARTITIONED_SQL),
+    (export_jobs.export_file_names, export_jobs.EXPORT_FILE_NAMES_SQL),
+    (export_jobs.export_all_tables, export_jobs.EXPORT_ALL_TABLES_SQL),
+    (export_jobs.catch_up_export, export_jobs.CATCH_UP_EXPORT_SQL),
+    (monitor_jobs.quarantine_counts, monitor_jobs.QUARANTINE_COUNTS_SQL),
     (monitor_jobs.change_volume_by_day, monitor_jobs.CHANGE_VOLUME_BY_DAY_SQL),
     (monitor_jobs.hot_keys, monitor_jobs.HOT_KEYS_SQL),
     (monitor_jobs.late_changes, monitor_jobs.LATE_CHANGES_SQL),

@@ -286,3 +286,69 @@ def scheduled_group_runs(spark: SparkSession, root: str) -> DataFrame:
     start, end = _dt.datetime(2026, 1, 1, tzinfo=UTC), _dt.datetime(2027, 1, 1, tzinfo=UTC)
     return plan_group_runs(spark, lk.table("export_targets"), lk.table("table_history"), lk.table("export_status"),
                            counts, start, end)
+
+
+EXPORT_FILE_NAMES_SQL = """
+WITH c AS (SELECT table_name, max(last_run_time) AS run FROM export_status WHERE destination_type = 's3' GROUP BY 1),
+t AS (
+  SELECT e.*, regexp_extract(e.source_table, '[^.]+$') AS short,
+         CASE WHEN e.output_format IS NULL THEN 'parquet'
+              WHEN lower(e.output_format) IN ('json', 'csv', 'parquet') THEN lower(e.output_format) END AS ext,
+         c.run
+  FROM export_targets e LEFT JOIN c ON c.table_name = e.source_table)
+SELECT source_table,
+  CASE WHEN ext IS NOT NULL THEN prefix || '/' || short || '/' ||
+    CASE WHEN file_name_style = 'weekly_report' AND environment IS NOT NULL
+         THEN 'weekly_report_' || strftime(coalesce(CAST(run AS DATE), DATE '2026-01-01'), '%Y-%m-%d')
+              || '_to_2026-06-07_east_' || environment
+         ELSE short || '_20260607T020000Z' || coalesce('_' || suffix, '') END
+    || '.' || ext END AS path
+FROM t
+"""
+
+EXPORT_ALL_TABLES_SQL = """
+WITH h AS (SELECT table_name, min(version) AS mn, max(version) AS mx FROM table_history GROUP BY 1),
+c AS (SELECT table_name, arg_max(last_processed_version, last_run_time) AS l
+      FROM export_status WHERE destination_type = 's3' GROUP BY 1),
+p AS (
+  SELECT t.source_table,
+         CASE WHEN t.output_format IS NULL THEN 'parquet'
+              WHEN lower(trim(t.output_format)) IN ('json', 'csv', 'parquet') THEN lower(trim(t.output_format)) END AS fmt,
+         h.mn, h.mx, c.l
+  FROM export_targets t LEFT JOIN h ON h.table_name = t.source_table LEFT JOIN c ON c.table_name = t.source_table),
+s AS (
+  SELECT *, CASE WHEN fmt IS NULL THEN 'invalid_format' WHEN mx IS NULL THEN 'no_history'
+                 WHEN l IS NOT NULL AND l >= mx THEN 'up_to_date'
+                 WHEN source_table NOT IN ('finvault.silver.accounts', 'finvault.silver.holdings') THEN 'no_feed'
+                 ELSE 'exported' END AS status,
+            coalesce(l + 1, mn) AS lo
+  FROM p)
+SELECT source_table, fmt AS format, status,
+  CASE WHEN status IN ('no_feed', 'exported') THEN lo END AS min_version,
+  CASE WHEN status IN ('no_feed', 'exported') THEN mx END AS max_version,
+  CASE WHEN status = 'exported' AND source_table = 'finvault.silver.accounts' THEN
+         (SELECT count(*) FROM account_feed f WHERE f._change_type IS NOT NULL
+            AND f._change_type <> 'update_preimage' AND f._commit_version BETWEEN s.lo AND s.mx)
+       WHEN status = 'exported' THEN
+         (SELECT count(*) FROM holding_feed f WHERE f._change_type IS NOT NULL
+            AND f._change_type <> 'update_preimage' AND f._commit_version BETWEEN s.lo AND s.mx)
+       ELSE 0 END AS rows
+FROM s
+"""
+
+CATCH_UP_EXPORT_SQL = """
+WITH h AS (SELECT min(version) AS mn, max(version) AS mx FROM table_history
+           WHERE table_name = 'finvault.silver.accounts'),
+c AS (SELECT max(last_processed_version) AS l FROM export_status
+      WHERE table_name = 'finvault.silver.accounts' AND destination_type = 's3'),
+p AS (SELECT coalesce(c.l + 1, h.mn) AS start, h.mx AS m,
+             greatest(1, (SELECT max(_commit_version) FROM account_feed) // 10) AS step
+      FROM h, c WHERE h.mx IS NOT NULL AND (c.l IS NULL OR c.l < h.mx)),
+r AS (SELECT CAST(k + 1 AS INTEGER) AS run_no, start + k * step AS min_version,
+             least(start + k * step + step - 1, m) AS max_version
+      FROM p, range(0, CAST(ceil((p.m - p.start + 1) / p.step) AS BIGINT)) t(k))
+SELECT run_no, min_version, max_version,
+  (SELECT count(*) FROM account_feed f WHERE f._change_type IS NOT NULL AND f._change_type <> 'update_preimage'
+     AND f._commit_version BETWEEN r.min_version AND r.max_version) AS rows
+FROM r
+"""
