@@ -139,3 +139,28 @@ def test_intervals_cross_version_blocks(spark):
     want = {v: (v + 1, False) for v in range(0, 40)}
     want[43] = (None, True)
     assert got == want
+
+
+def test_version_ranges_prune_partitioned_feeds(spark, scratch):
+    from tidewater.sources.feed import changes_by_version, read_feed, write_feed
+
+    feed = fixture_feed(spark)
+    write_feed(feed, f"{scratch}/feed")
+    back = read_feed(spark, f"{scratch}/feed", schema=feed.schema)
+    assert dict(back.dtypes)["_commit_version"] == "bigint"
+    ranged = changes_by_version(back, 2, 3)
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_commit_version" in plan
+    direct = changes_by_version(feed, 2, 3)
+    assert sorted(map(str, ranged.select(*feed.columns).collect())) == sorted(map(str, direct.collect()))
+    assert sorted(r["_commit_version"] for r in ranged.collect()) == [2] * 7 + [3]
+
+
+def test_order_changes_numbers_rows_in_order(spark):
+    from tidewater.operators.sequence import with_sequence
+
+    feed = fixture_feed(spark).repartition(5)
+    rows = with_sequence(ch.order_changes(feed, "id"), "seq").orderBy("seq").collect()
+    assert [r["seq"] for r in rows] == list(range(1, feed.count() + 1))
+    keyed = [((r["id"] is not None), r["id"] or 0, r["_commit_timestamp"], r["_commit_version"]) for r in rows]
+    assert keyed == sorted(keyed)

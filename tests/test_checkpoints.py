@@ -123,3 +123,15 @@ def test_group_runs_match_a_brute_force_plan(spark):
                 want.append((table, run, min(vs), max(vs), per_row * len(vs)))
             prev = run
     assert got == sorted(want)
+
+
+def test_checkpoints_in_a_database_target(spark, scratch):
+    from tidewater.sinks.folder_db import FolderDatabase
+
+    db = FolderDatabase(spark, f"{scratch}/db")
+    store = ck.DatabaseCheckpointStore(db, "meta.load_status")
+    assert store.read().count() == 0
+    store.save_times(ck.time_update(spark, [("t", "db", T), ("u", "db", T)]))
+    store.save_times(ck.time_update(spark, [("t", "db", T + dt.timedelta(days=1))]))
+    got = sorted((r["table_name"], r["latest_updated_timestamp"].astimezone(UTC)) for r in store.read().collect())
+    assert got == [("t", T + dt.timedelta(days=1)), ("u", T)]

@@ -21,6 +21,7 @@ def with_sequence(ordered: DataFrame, name: str = "seq", *, checkpoint: bool = T
         *[F.col(f"`{c}`") for c in ordered.columns],
     )
     if checkpoint:
+        _ensure_checkpoint_dir(ordered.sparkSession)
         marked = marked.checkpoint(eager=True)
     counts = marked.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
@@ -35,6 +36,17 @@ def with_sequence(ordered: DataFrame, name: str = "seq", *, checkpoint: bool = T
     return numbered
 
 
+def _ensure_checkpoint_dir(spark) -> None:
+    """Use the cluster's shared `spark.checkpoint.dir` for reliable checkpoints."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before numbering rows")
+    sc.setCheckpointDir(folder)
+
+
 def _all_before():
     from pyspark.sql import Window
 

@@ -128,6 +128,37 @@ class CheckpointStore:
         VersionedTable(self.spark, self.path).write(new)
 
 
+class DatabaseCheckpointStore:
+    """A checkpoint table kept in a target database (a JDBC or folder target).
+
+    Updates are computed as a whole new table with the same set-based upserts
+    and written with the target's replace, keeping the table's own columns.
+    """
+
+    def __init__(self, target, table: str, schema: StructType = TIMESTAMP_CHECKPOINT_SCHEMA):
+        self.target = target
+        self.table = table
+        self.schema = schema
+
+    def read(self) -> DataFrame:
+        try:
+            df = self.target.read(self.table)
+        except Exception:
+            df = None
+        if df is None:
+            spark = SparkSession.getActiveSession()
+            empty = spark.createDataFrame([], self.schema)
+            self.target.replace(empty, self.table, create_table_auto=True)
+            return empty
+        return _conform(df, self.schema)
+
+    def save_versions(self, updates: DataFrame) -> None:
+        self.target.replace(upsert_version_checkpoint(self.read(), updates), self.table, create_table_auto=False)
+
+    def save_times(self, updates: DataFrame) -> None:
+        self.target.replace(upsert_timestamp_checkpoint(self.read(), updates), self.table, create_table_auto=False)
+
+
 def version_update(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Updates `(table_name, destination_type, last_processed_version, last_run_time)` from Python values."""
     schema = StructType([
