@@ -48,7 +48,7 @@ def test_latest_state_equals_batch(spark, scratch):
 
 def test_merge_ignores_late_older_rows(spark, scratch):
     base = spark.createDataFrame([(2, "base"), (9, "keep")], "id int, v string")
-    run_twice(spark, scratch, lambda s, c: st.stream_merge(s, ["id"], base, f"{scratch}/state", f"{scratch}/t", c))
+    run_twice(spark, scratch, lambda s, c: st.stream_merge(s, ["id"], base, f"{scratch}/t", c))
     got = sorted(map(tuple, st.merged_target(spark, f"{scratch}/t", base).collect()))
     assert got == [(1, "b"), (3, "c"), (9, "keep")]
 

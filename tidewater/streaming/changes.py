@@ -5,12 +5,13 @@ checkpoint location, so a stopped query resumes where it stopped. Feeds may
 arrive in any batch split and order; every stateful job below is written so
 its final result does not depend on that:
 
-* Per-key state keeps, for every key, the best change seen so far by the
-  same total order the batch reduction uses (version, then non-delete, then
-  known type, then a row hash). The best of a union is the best of the bests,
-  so merging batch after batch equals reducing the whole feed at once, and a
-  late older row can never replace a newer one. Replaying a batch after a
-  crash changes nothing.
+* Per-key state is a streaming aggregation: Spark's state store keeps, for
+  every key, the best change seen so far by the same total order the batch
+  reduction uses (version, then non-delete, then known type, then a row
+  hash). The best of a union is the best of the bests, so merging batch after
+  batch equals reducing the whole feed at once, and a late older row can
+  never replace a newer one. Each micro-batch hands only the keys it changed
+  to the sink, and replaying a batch after a crash changes nothing.
 * Counts are a streaming aggregation without a watermark: late rows update
   their day's count instead of being dropped, and Spark's state store keeps
   the counts across restarts.
@@ -69,68 +70,82 @@ def best_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-class KeyState:
-    """Each key's best change so far, kept as a versioned Parquet table."""
+def best_changes(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key's best change so far, as a streaming aggregation.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType):
-        self.spark = spark
-        self.table = VersionedTable(spark, path)
-        self.keys = list(keys)
-        self.schema = schema
+    Spark's state store keeps one aggregate per key across batches and
+    restarts; in update mode each micro-batch carries only the keys it changed.
+    """
+    keys = list(keys)
+    rows = non_null_keys(drop_preimages(stream), keys)
+    return best_per_key(rows, keys)
 
-    def read(self) -> DataFrame:
-        df = self.table.read()
-        return df if df is not None else self.spark.createDataFrame([], self.schema)
 
-    def absorb(self, batch: DataFrame) -> DataFrame:
-        """Fold a micro-batch into the state and return the new state."""
-        rows = non_null_keys(drop_preimages(batch), self.keys)
-        merged = best_per_key(self.read().unionByName(rows), self.keys)
-        self.table.write(merged)
-        return self.read()
+def _upsert(current: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return current.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed.select(*current.columns))
 
 
-def _run(stream: DataFrame, checkpoint: str, on_batch, *, available_now: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+def _run(stream: DataFrame, checkpoint: str, on_batch, *, available_now: bool = True,
+         mode: str = "update") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def stream_latest_state(stream: DataFrame, keys: Sequence[str], state_path: str, checkpoint: str,
                         *, available_now: bool = True) -> StreamingQuery:
-    """Keep every key's last change while the feed streams in; read it with :func:`latest_state`."""
-    state = KeyState(stream.sparkSession, state_path, keys, stream.schema)
+    """Keep every key's last change while the feed streams in; read it with :func:`latest_state`.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state.absorb(batch)
+    Each micro-batch upserts only the keys it changed into the state table.
+    """
+    spark = stream.sparkSession
+    table = VersionedTable(spark, state_path)
+    empty_schema = stream.schema
 
-    return _run(stream, checkpoint, on_batch, available_now=available_now)
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        current = table.read()
+        if current is None:
+            current = spark.createDataFrame([], empty_schema)
+        table.write(_upsert(current, changed, keys))
+
+    return _run(best_changes(stream, keys), checkpoint, on_batch, available_now=available_now)
 
 
 def latest_state(spark: SparkSession, state_path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """The last applicable change of every key from a stream's state."""
-    return applicable_changes(KeyState(spark, state_path, keys, schema).read())
+    """The last applicable change of every key from a stream's state table."""
+    df = VersionedTable(spark, state_path).read()
+    if df is None:
+        df = spark.createDataFrame([], schema)
+    return applicable_changes(df)
 
 
-def stream_merge(stream: DataFrame, keys: Sequence[str], base: DataFrame, state_path: str, target_path: str,
+def stream_merge(stream: DataFrame, keys: Sequence[str], base: DataFrame, target_path: str,
                  checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Keep a target table merged with a streaming feed, starting from `base`.
 
-    The state remembers each key's last change, deletes included, so a late
-    older change is ignored. After every batch the target is `base` with the
-    state's net changes applied, which equals merging the whole feed at once.
+    The state store remembers each key's best change, deletes included, so a
+    late older change never wins. Each micro-batch touches only the keys it
+    changed: a non-delete replaces the row, a delete removes it, and a key
+    whose best change has an unknown type falls back to its `base` row, which
+    is exactly what merging the whole feed at once gives.
     """
     spark = stream.sparkSession
-    state = KeyState(spark, state_path, keys, stream.schema)
+    keys = list(keys)
     target = VersionedTable(spark, target_path)
+    columns = base.columns
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        current = state.absorb(batch)
-        net = applicable_changes(current)
-        net = net.select(*[F.col(f"`{c}`") for c in source_columns(net)], F.col(CHANGE_TYPE))
-        target.write(apply_changes(base, net, keys))
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        current = target.read()
+        if current is None:
+            current = base
+        kept = current.join(changed.select(*keys), keys, "left_anti")
+        ct = F.col(CHANGE_TYPE)
+        upserts = applicable_changes(changed).where(ct != F.lit("delete")).select(*columns)
+        unknown = changed.where(~ct.isin("insert", "delete", "update_postimage", "merge")).select(*keys)
+        restored = base.join(unknown, keys, "left_semi")
+        target.write(kept.unionByName(upserts).unionByName(restored))
 
-    return _run(stream, checkpoint, on_batch, available_now=available_now)
+    return _run(best_changes(stream, keys), checkpoint, on_batch, available_now=available_now)
 
 
 def merged_target(spark: SparkSession, target_path: str, base: DataFrame) -> DataFrame:
@@ -154,9 +169,7 @@ def stream_change_counts(stream: DataFrame, counts_path: str, checkpoint: str, *
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table.write(batch)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _run(counts, checkpoint, on_batch, available_now=available_now, mode="complete")
 
 
 def stream_export(stream: DataFrame, out_path: str, checkpoint: str, *, fmt: str = "parquet",
