@@ -1,4 +1,4 @@
-"""Lake jobs against the test tables: reference SQL, sketch error bounds and export side effects."""
+"""Lake jobs against the test tables: expected-result SQL, sketch error bounds and export side effects."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ PAIRS = [
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_job_matches_reference_sql(spark, data_dir, scratch, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, scratch, job, sql):
     root = os.path.join(data_dir, "sf0.01")
     result = compare_with_sql(job(spark, root), sql, root, scratch)
     assert result["ok"], result

@@ -62,7 +62,7 @@ def reconcile_target(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.reconcile(target, lk.table("account_current"), ACCOUNT_KEYS)
 
 
-# Reference SQL (DuckDB dialect) over views named after the lake tables.
+# Expected results as SQL (DuckDB dialect) over views named after the lake tables.
 
 _PAIRS_SQL = "FROM account_base b JOIN account_current c ON b.account_id = c.account_id"
 

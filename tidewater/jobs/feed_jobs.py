@@ -116,7 +116,7 @@ def commit_history(spark: SparkSession, root: str) -> DataFrame:
     return history_of(lake(spark, root).table("table_history"), ACCOUNTS).select("version", "timestamp", "operation")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over views
+# Expected results as SQL (DuckDB dialect) stating what the jobs above return, over views
 # named after the lake tables. Used by the test suite to check the jobs.
 
 APPLICABLE_SQL = "('insert', 'delete', 'update_postimage', 'merge')"
