@@ -98,3 +98,27 @@ def test_file_names():
     assert files.default_file_name("accounts", t, "full") == "accounts_20260607T020000Z_full"
     assert files.weekly_report_name(dt.date(2026, 6, 1), t.date(), "east", "dev") == \
         "weekly_report_2026-06-01_to_2026-06-07_east_dev"
+
+
+def test_failed_export_keeps_the_earlier_file(spark, scratch):
+    folder = f"{scratch}/exports"
+    path = f"{folder}/t.json"
+    files.export_single_file(spark.range(3), path, "json")
+    before = read_bytes(path)
+    failing = spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
+    try:
+        files.export_single_file(failing, path, "json")
+        raise AssertionError("the export should have failed")
+    except Exception as err:
+        assert "boom" in str(err)
+    assert read_bytes(path) == before
+    assert os.listdir(folder) == ["t.json"]
+
+
+def test_partitioned_csv_flattens_nested_values(spark, scratch):
+    df = spark.createDataFrame([("a", [1, 2], b"\x01"), ("b", None, None)], "k string, l array<int>, raw binary")
+    path = f"{scratch}/csv_parts"
+    files.export_partitioned(df, path, "csv", partition_by="k")
+    back = files.read_export(spark, path, "csv", schema="l string, raw string, k string")
+    got = {r["k"]: (r["l"], r["raw"]) for r in back.collect()}
+    assert got == {"a": ("[1,2]", "AQ=="), "b": (None, None)}

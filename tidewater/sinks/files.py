@@ -44,6 +44,7 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
 }
 
 
@@ -213,10 +214,10 @@ def export_partitioned(
             data = data.repartition(*[F.col(f"`{c}`") for c in cols], F.col("__salt")).drop("__salt")
         else:
             data = data.repartition(file_count)
-    writer = data.write.mode(mode)
-    if cols:
-        writer = writer.partitionBy(*cols)
+    writer = _partitioned_writer(data, mode, cols)
     if fmt == "csv":
+        if any(f.dataType.typeName() in ("array", "map", "struct", "binary") for f in data.schema.fields):
+            writer = _partitioned_writer(flat_for_csv(data), mode, cols)
         writer.options(**dict(CSV_OPTIONS, **(options or {}))).csv(path)
     elif fmt == "json":
         writer.options(**dict(JSON_OPTIONS, **(options or {}))).json(path)
@@ -227,6 +228,11 @@ def export_partitioned(
     return ExportResult(path, fmt, int(m.get("record_count") or 0), m.get("max_commit_version"), files)
 
 
+def _partitioned_writer(df: DataFrame, mode: str, cols: list[str]):
+    writer = df.write.mode(mode)
+    return writer.partitionBy(*cols) if cols else writer
+
+
 def partition_columns(partition_by: str | list[str] | None) -> list[str]:
     """Partition columns from a list or a comma-separated option, names trimmed."""
     if not partition_by:
