@@ -10,7 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.jobs.finvault import ACCOUNT_KEYS, ACCOUNTS, FEEDS, HOLDINGS, lake, middle_range, top_version
 from tidewater.operators.changes import COMMIT_VERSION, drop_change_metadata, drop_preimages

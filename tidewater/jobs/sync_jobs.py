@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.encoding import nested_to_json
-from tidewater.jobs.finvault import ACCOUNT_KEYS, ACCOUNTS, FEEDS, SNAPSHOTS, lake, middle_range
+from tidewater.jobs.finvault import ACCOUNT_KEYS, FEEDS, lake, middle_range
 from tidewater.operators.changes import COMMIT_VERSION, drop_preimages, net_change_rows
 from tidewater.plans import sync
 from tidewater.sinks.folder_db import FolderDatabase
-from tidewater.sinks.tables import VersionedTable
 from tidewater.sources.checkpoints import TIMESTAMP_CHECKPOINT_SCHEMA, CheckpointStore
 from tidewater.sources.lake import work_dir
 

@@ -34,12 +34,10 @@ from tidewater.operators.changes import (
     COMMIT_TIMESTAMP,
     FEED_COLUMNS,
     applicable_changes,
-    apply_changes,
     drop_change_metadata,
     drop_preimages,
     non_null_keys,
     pick_order,
-    source_columns,
 )
 from tidewater.sinks.tables import VersionedTable
 
