@@ -121,12 +121,15 @@ class JdbcTarget:
     """A database reached over JDBC; tables are named `schema.table`."""
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str],
-                 dialect: SqlServerDialect | None = None, batch_size: int = 10_000):
+                 dialect: SqlServerDialect | None = None, batch_size: int = 10_000,
+                 serialize_nested: bool = True, serialize_binary: bool = False):
         self.spark = spark
         self.url = url
         self.properties = dict(properties)
         self.dialect = dialect or SqlServerDialect()
         self.batch_size = batch_size
+        self.serialize_nested = serialize_nested
+        self.serialize_binary = serialize_binary
         self._conn = None
 
     # Connection for single statements and transactions (driver side, JVM).
@@ -174,9 +177,17 @@ class JdbcTarget:
         writer.jdbc(self.url, self.dialect.qualified(table), properties=self.properties)
 
     def stage(self, df: DataFrame, table: str) -> str:
-        """Write rows to the table's staging table with overwrite, retrying whole attempts."""
+        """Write rows as text to the table's staging table with overwrite, retrying whole attempts.
+
+        Staged values are text (nested values as JSON, binary as bytes unless
+        asked otherwise); the database converts them to the target's column
+        types inside the final statement.
+        """
+        from tidewater.functions.encoding import prepare_staging
+
         staging = self.dialect.staging_name(table)
-        retry(lambda: self._write(df, staging, "overwrite"))
+        rows = prepare_staging(df, serialize_nested=self.serialize_nested, serialize_binary=self.serialize_binary)
+        retry(lambda: self._write(rows, staging, "overwrite"))
         return staging
 
     def append(self, df: DataFrame, table: str) -> None:
@@ -189,6 +200,12 @@ class JdbcTarget:
 
     def replace(self, df: DataFrame, table: str, *, create_table_auto: bool = True) -> None:
         """Replace a table's contents; with `create_table_auto` the table is recreated from `df`'s schema."""
+        from tidewater.functions.encoding import binary_to_base64, nested_to_json
+
+        if self.serialize_nested:
+            df = nested_to_json(df)
+        if self.serialize_binary:
+            df = binary_to_base64(df)
         if create_table_auto:
             schema_name = table.split(".")[0] if "." in table else None
             if schema_name:
