@@ -216,8 +216,14 @@ class JdbcTarget:
             self.execute(self.dialect.truncate_table(table))
         retry(lambda: self._write(df, table, "append"))
 
-    def merge(self, net: DataFrame, table: str, keys: Sequence[str]) -> None:
-        """Stage net changes and apply them in one `MERGE`; the staging table is always dropped."""
+    def merge(self, net: DataFrame, table: str, keys: Sequence[str], *, schema: StructType | None = None) -> None:
+        """Stage net changes and apply them in one `MERGE`; the staging table is always dropped.
+
+        A missing target is created first from `schema` (or the changes' own columns).
+        """
+        if schema is not None:
+            exists = f"IF OBJECT_ID('{table.replace(chr(39), chr(39) * 2)}') IS NULL "
+            self.execute(exists + self.dialect.create_table(table, schema))
         staging = self.stage(net, table)
         try:
             retry(lambda: self.execute(self.dialect.merge(table, staging, keys, net.columns)))
