@@ -122,7 +122,7 @@ class JdbcTarget:
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str],
                  dialect: SqlServerDialect | None = None, batch_size: int = 10_000,
-                 serialize_nested: bool = True, serialize_binary: bool = False):
+                 serialize_nested: bool = True, serialize_binary: bool = False, max_connections: int = 32):
         self.spark = spark
         self.url = url
         self.properties = dict(properties)
@@ -130,6 +130,7 @@ class JdbcTarget:
         self.batch_size = batch_size
         self.serialize_nested = serialize_nested
         self.serialize_binary = serialize_binary
+        self.max_connections = max_connections
         self._conn = None
 
     # Connection for single statements and transactions (driver side, JVM).
@@ -172,7 +173,8 @@ class JdbcTarget:
         return self.spark.read.jdbc(self.url, self.dialect.qualified(table), properties=self.properties)
 
     def _write(self, df: DataFrame, table: str, mode: str, extra: dict[str, str] | None = None) -> None:
-        options = {"batchsize": str(self.batch_size), **(extra or {})}
+        # numPartitions caps parallel connections: Spark coalesces wider writes down to it.
+        options = {"batchsize": str(self.batch_size), "numPartitions": str(self.max_connections), **(extra or {})}
         writer = df.write.mode(mode).options(**options)
         writer.jdbc(self.url, self.dialect.qualified(table), properties=self.properties)
 
