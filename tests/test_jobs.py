@@ -56,6 +56,8 @@ PAIRS = [
     (export_jobs.export_all_tables, export_jobs.EXPORT_ALL_TABLES_SQL),
     (export_jobs.catch_up_export, export_jobs.CATCH_UP_EXPORT_SQL),
     (monitor_jobs.quarantine_counts, monitor_jobs.QUARANTINE_COUNTS_SQL),
+    (checkpoint_jobs.export_lag, checkpoint_jobs.EXPORT_LAG_SQL),
+    (export_jobs.net_change_summary, export_jobs.NET_CHANGE_SUMMARY_SQL),
     (monitor_jobs.change_volume_by_day, monitor_jobs.CHANGE_VOLUME_BY_DAY_SQL),
     (monitor_jobs.hot_keys, monitor_jobs.HOT_KEYS_SQL),
     (monitor_jobs.late_changes, monitor_jobs.LATE_CHANGES_SQL),

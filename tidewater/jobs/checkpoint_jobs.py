@@ -66,6 +66,13 @@ def upsert_timestamp_checkpoint(spark: SparkSession, root: str) -> DataFrame:
     return ck.upsert_timestamp_checkpoint(lk.table("load_status"), updates)
 
 
+def export_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How many versions, and how many hours, each configured file export is behind."""
+    lk = lake(spark, root)
+    return ranges.export_lag(lk.table("export_targets"), lk.table("table_history"), lk.table("export_status"),
+                             FILE_DESTINATION)
+
+
 def size_for_write(spark: SparkSession, root: str) -> DataFrame:
     """Writer count a database load of each of three tables would use, from its row count."""
     lk = lake(spark, root)
@@ -132,3 +139,17 @@ WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.table_name = l.table_name AND u.destin
 UNION ALL
 SELECT table_name, latest_updated_timestamp, destination_type FROM u
 """
+
+EXPORT_LAG_SQL = """
+WITH c AS (SELECT table_name, arg_max(last_processed_version, last_run_time) AS saved_version,
+                  max(last_run_time) AS last_run_time
+           FROM export_status WHERE destination_type = 's3' GROUP BY 1),
+h AS (SELECT DISTINCT table_name, version, "timestamp" FROM table_history)
+SELECT t.source_table, c.saved_version, max(h.version) AS latest_version,
+       count(*) FILTER (WHERE h.version IS NOT NULL AND (c.saved_version IS NULL OR h.version > c.saved_version))
+         AS versions_behind,
+       c.last_run_time, max(h."timestamp") AS latest_commit_time,
+       greatest((epoch_us(max(h."timestamp")) - epoch_us(c.last_run_time)) / 3.6e9, 0.0) AS hours_behind
+FROM export_targets t LEFT JOIN c ON c.table_name = t.source_table LEFT JOIN h ON h.table_name = t.source_table
+GROUP BY t.source_table, c.saved_version, c.last_run_time
+"""

@@ -61,6 +61,17 @@ def export_net_changes(spark: SparkSession, root: str) -> DataFrame:
                            keys=ACCOUNT_KEYS).select(*net_columns)
 
 
+def net_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How many accounts a merge of the pending range would insert or update, and delete."""
+    lk = lake(spark, root)
+    feed = lk.table("account_feed")
+    planned = ex.pending_range(lk.table("table_history"), lk.table("export_status"), ACCOUNTS)
+    if planned is None:
+        return spark.createDataFrame([], "change_type string, keys bigint")
+    net = ex.export_batch(feed, planned[0], planned[1], net=True, keys=ACCOUNT_KEYS)
+    return net.groupBy(F.col("_change_type").alias("change_type")).agg(F.count(F.lit(1)).alias("keys"))
+
+
 def export_version_range(spark: SparkSession, root: str) -> DataFrame:
     """Re-export the middle version range of accounts to one file, leaving checkpoints alone."""
     feed = lake(spark, root).table("account_feed")
@@ -352,3 +363,7 @@ SELECT run_no, min_version, max_version,
      AND f._commit_version BETWEEN r.min_version AND r.max_version) AS rows
 FROM r
 """
+
+NET_CHANGE_SUMMARY_SQL = EXPORT_NET_CHANGES_SQL.replace(
+    "SELECT * EXCLUDE (rn, _commit_timestamp) FROM ranked", "SELECT _change_type AS change_type, count(*) AS keys FROM ranked"
+) + " GROUP BY 1"

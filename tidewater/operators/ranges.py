@@ -73,3 +73,31 @@ def pending_ranges(
         saved.alias("saved_version"),
     )
     return planned.where(F.col("saved_version").isNull() | (F.col("saved_version") < F.col("max_version")))
+
+
+def export_lag(tables: DataFrame, history: DataFrame, checkpoints: DataFrame, destination: str,
+               table_column: str = "source_table") -> DataFrame:
+    """How far each listed table's export is behind its latest commit.
+
+    Versions behind count the history's versions after the saved one (all of
+    them when nothing is saved); the time lag runs from the last export run to
+    the latest commit, in hours.
+    """
+    c = checkpoint_per_table(checkpoints, destination).select(
+        F.col("table_name").alias(table_column),
+        F.col("ckpt.last_processed_version").alias("saved_version"),
+        F.col("ckpt.last_run_time").alias("last_run_time"),
+    )
+    h = history.dropDuplicates(["table_name", "version"]).select(
+        F.col("table_name").alias(table_column), "version", "timestamp")
+    j = tables.select(table_column).join(c, table_column, "left").join(h, table_column, "left")
+    agg = j.groupBy(table_column, "saved_version", "last_run_time").agg(
+        F.max("version").alias("latest_version"),
+        F.max("timestamp").alias("latest_commit_time"),
+        F.count(F.when(F.col("version").isNotNull()
+                       & (F.col("saved_version").isNull() | (F.col("version") > F.col("saved_version"))),
+                       F.lit(1))).alias("versions_behind"),
+    )
+    hours = (F.unix_micros(F.col("latest_commit_time")) - F.unix_micros(F.col("last_run_time"))) / F.lit(3.6e9)
+    return agg.select(table_column, "saved_version", "latest_version", "versions_behind", "last_run_time",
+                      "latest_commit_time", F.greatest(hours, F.lit(0.0)).alias("hours_behind"))
