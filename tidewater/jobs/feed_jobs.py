@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.jobs.finvault import ACCOUNT_KEYS, HOLDING_KEYS, lake, middle_range
+from tidewater.jobs.finvault import ACCOUNT_KEYS, ACCOUNTS, HOLDING_KEYS, lake, middle_range
 from tidewater.operators import changes as ch
 from tidewater.operators.sequence import with_sequence
+from tidewater.sources import history
 from tidewater.sources.feed import changes_by_timestamp, changes_by_version, read_snapshot
 
 
@@ -103,17 +104,13 @@ def read_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 
 def commit_history_from_feed(spark: SparkSession, root: str) -> DataFrame:
     """A commit list of accounts derived from its feed."""
-    from tidewater.sources.history import commit_history_from_feed as derive
-
-    return derive(lake(spark, root).table("account_feed"))
+    return history.commit_history_from_feed(lake(spark, root).table("account_feed"))
 
 
 def commit_history(spark: SparkSession, root: str) -> DataFrame:
     """The commits of the accounts table with their times and operations."""
-    from tidewater.jobs.finvault import ACCOUNTS
-    from tidewater.sources.history import commit_history as history_of
-
-    return history_of(lake(spark, root).table("table_history"), ACCOUNTS).select("version", "timestamp", "operation")
+    commits = history.commit_history(lake(spark, root).table("table_history"), ACCOUNTS)
+    return commits.select("version", "timestamp", "operation")
 
 
 # Expected results as SQL (DuckDB dialect) stating what the jobs above return, over views

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.timeutil import as_utc, utc_date
 from tidewater.operators import ranges
 from tidewater.operators.changes import COMMIT_VERSION, drop_change_metadata, drop_preimages, latest_changes
-from tidewater.sinks.files import ExportFormatError, default_file_name, export_format, export_single_file
+from tidewater.sinks.files import default_file_name, export_format, export_single_file
 from tidewater.sources.checkpoints import CheckpointStore, version_update
 from tidewater.sources.feed import changes_by_version
 
@@ -219,7 +219,7 @@ def export_all_tables(
             outcomes.append(run_export(feeds[p["source_table"]], p["source_table"], p["min_version"],
                                        p["max_version"], folder, store, fmt=p["format"], run_time=run_time,
                                        file_name=name))
-        except (ExportFormatError, Exception) as err:
+        except Exception as err:
             base.status, base.error = "failed", str(err)
             outcomes.append(base)
     if raise_on_failure and any(o.status == "failed" for o in outcomes):
