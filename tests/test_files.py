@@ -122,3 +122,19 @@ def test_partitioned_csv_flattens_nested_values(spark, scratch):
     back = files.read_export(spark, path, "csv", schema="l string, raw string, k string")
     got = {r["k"]: (r["l"], r["raw"]) for r in back.collect()}
     assert got == {"a": ("[1,2]", "AQ=="), "b": (None, None)}
+
+
+def test_json_text_escapes_and_keeps_non_ascii(spark, scratch):
+    import datetime as dt
+    import json
+
+    t = dt.datetime(2026, 3, 4, 5, 6, 7, 891234, tzinfo=dt.timezone.utc)
+    rows = [(1, 'quote " back \\ tab \t nl \n', "é 中", True, t), (2, None, "", False, None)]
+    df = spark.createDataFrame(rows, "id bigint, a string, b string, ok boolean, t timestamp").orderBy("id")
+    path = f"{scratch}/esc.json"
+    files.export_single_file(df, path, "json")
+    text = read_bytes(path).decode("utf-8")
+    assert "é 中" in text and '"t":"2026-03-04T05:06:07.891Z"' in text and '"ok":true' in text
+    assert text.splitlines()[2] == '  {"id":2,"b":"","ok":false}'
+    back = json.loads(text)
+    assert back[0]["a"] == rows[0][1] and back[1] == {"id": 2, "b": "", "ok": False}
