@@ -77,9 +77,11 @@ def test_job_matches_expected_sql(spark, data_dir, scratch, job, sql):
     assert result["ok"], result
 
 
-@pytest.mark.parametrize("job", [j for j, _ in PAIRS], ids=[j.__name__ for j, _ in PAIRS])
-def test_job_runs_on_dirty_tables(spark, data_dir, job):
-    job(spark, os.path.join(data_dir, "odd")).collect()
+@pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
+def test_job_matches_expected_sql_on_dirty_tables(spark, data_dir, scratch, job, sql):
+    root = os.path.join(data_dir, "odd")
+    result = compare_with_sql(job(spark, root), sql, root, scratch)
+    assert result["ok"], result
 
 
 def duck(data_dir: str, sql: str):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidewater.jobs.feed_jobs import ACCOUNT_ROW_ORDER_SQL
 from tidewater.jobs.finvault import ACCOUNT_KEYS, ACCOUNTS, FEEDS, HOLDINGS, lake, middle_range, top_version
 from tidewater.operators.changes import COMMIT_VERSION, drop_change_metadata, drop_preimages
 from tidewater.plans import export as ex
@@ -238,12 +239,13 @@ SELECT f.* EXCLUDE (_change_type, _commit_version, _commit_timestamp) FROM accou
 WHERE f._change_type IS NOT NULL AND f._change_type <> 'update_preimage' AND f._commit_version BETWEEN r.lo AND r.hi
 """
 
-EXPORT_NET_CHANGES_SQL = _PENDING_ACCOUNTS_SQL + """,
+EXPORT_NET_CHANGES_SQL = _PENDING_ACCOUNTS_SQL + f""",
 ranked AS (
   SELECT f.*, row_number() OVER (
     PARTITION BY account_id
     ORDER BY _commit_version DESC, (_change_type <> 'delete') DESC,
-             (_change_type IN ('insert', 'delete', 'update_postimage', 'merge')) DESC) AS rn
+             (_change_type IN ('insert', 'delete', 'update_postimage', 'merge')) DESC,
+             _commit_timestamp DESC, {ACCOUNT_ROW_ORDER_SQL}) AS rn
   FROM account_feed f, r
   WHERE f._change_type IS NOT NULL AND f._change_type <> 'update_preimage' AND f.account_id IS NOT NULL
     AND f._commit_version BETWEEN r.lo AND r.hi)

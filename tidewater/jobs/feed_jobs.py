@@ -118,6 +118,23 @@ def commit_history(spark: SparkSession, root: str) -> DataFrame:
 
 APPLICABLE_SQL = "('insert', 'delete', 'update_postimage', 'merge')"
 
+
+def _greater_row_first(columns: list[str]) -> str:
+    """ORDER BY terms ranking the greater row value first, as the jobs break ties (nulls lowest)."""
+    terms = []
+    for c in columns:
+        expr = "list_sort(map_entries(attributes))" if c == "attributes" else c
+        terms.append(f"{expr} DESC NULLS LAST")
+    return ", ".join(terms)
+
+
+# Tie-break terms for rows of one key in one version, accounts and holdings.
+ACCOUNT_ROW_ORDER_SQL = _greater_row_first([
+    "account_id", "account_no", "holder_name", "email", "status", "currency", "balance", "overdraft_limit",
+    "opened_on", "tags", "address", "attributes", "signature", "notes", "updated_at"])
+HOLDING_ROW_ORDER_SQL = _greater_row_first([
+    "account_id", "asset_code", "quantity", "cost_raw", "fee_b64", "lot_ids", "valuation", "custodian"])
+
 KEYED_ACCOUNT_CHANGES_SQL = """
 SELECT * FROM account_feed
 WHERE _change_type IS NOT NULL AND _change_type <> 'update_preimage' AND account_id IS NOT NULL
@@ -128,7 +145,7 @@ WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY account_id
     ORDER BY _commit_version DESC, (_change_type <> 'delete') DESC,
-             (_change_type IN {APPLICABLE_SQL}) DESC, _commit_timestamp DESC) AS rn
+             (_change_type IN {APPLICABLE_SQL}) DESC, _commit_timestamp DESC, {ACCOUNT_ROW_ORDER_SQL}) AS rn
   FROM ({KEYED_ACCOUNT_CHANGES_SQL}))
 SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1 AND _change_type IN {APPLICABLE_SQL}
 """
@@ -138,7 +155,7 @@ WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY account_id, asset_code
     ORDER BY _commit_version DESC, (_change_type <> 'delete') DESC,
-             (_change_type IN {APPLICABLE_SQL}) DESC, _commit_timestamp DESC) AS rn
+             (_change_type IN {APPLICABLE_SQL}) DESC, _commit_timestamp DESC, {HOLDING_ROW_ORDER_SQL}) AS rn
   FROM holding_feed
   WHERE _change_type IS NOT NULL AND _change_type <> 'update_preimage'
     AND account_id IS NOT NULL AND asset_code IS NOT NULL)
@@ -182,7 +199,7 @@ WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY account_id
     ORDER BY _commit_version DESC, (_change_type <> 'delete') DESC,
-             (_change_type IN {APPLICABLE_SQL}) DESC, _commit_timestamp DESC) AS rn
+             (_change_type IN {APPLICABLE_SQL}) DESC, _commit_timestamp DESC, {ACCOUNT_ROW_ORDER_SQL}) AS rn
   FROM ({KEYED_ACCOUNT_CHANGES_SQL})
   WHERE _commit_version <= (SELECT max(_commit_version) // 2 FROM account_feed))
 SELECT * EXCLUDE (rn, _change_type, _commit_version, _commit_timestamp) FROM ranked
@@ -193,7 +210,8 @@ KEY_HISTORY_INTERVALS_SQL = f"""
 WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY account_id, _commit_version
-    ORDER BY (_change_type <> 'delete') DESC, (_change_type IN {APPLICABLE_SQL}) DESC) AS rn
+    ORDER BY (_change_type <> 'delete') DESC, (_change_type IN {APPLICABLE_SQL}) DESC,
+             _commit_timestamp DESC, {ACCOUNT_ROW_ORDER_SQL}) AS rn
   FROM ({KEYED_ACCOUNT_CHANGES_SQL})),
 kept AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1 AND _change_type IN {APPLICABLE_SQL}),
 nxt AS (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.encoding import nested_to_json
+from tidewater.jobs.feed_jobs import ACCOUNT_ROW_ORDER_SQL, HOLDING_ROW_ORDER_SQL
 from tidewater.jobs.finvault import ACCOUNT_KEYS, FEEDS, lake, middle_range
 from tidewater.operators.changes import COMMIT_VERSION, drop_preimages, net_change_rows
 from tidewater.plans import sync
@@ -128,13 +129,14 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "source_table string, target_table string, status string, rows bigint")
 
 
-SYNC_ACCOUNTS_TARGET_SQL = """
+SYNC_ACCOUNTS_TARGET_SQL = f"""
 WITH w AS (SELECT min_ts, max_ts FROM sync_tasks WHERE target_table = 'dbo.accounts'),
 ranked AS (
   SELECT f.*, row_number() OVER (
     PARTITION BY account_id
     ORDER BY _commit_version DESC, (_change_type <> 'delete') DESC,
-             (_change_type IN ('insert', 'delete', 'update_postimage', 'merge')) DESC) AS rn
+             (_change_type IN ('insert', 'delete', 'update_postimage', 'merge')) DESC,
+             _commit_timestamp DESC, {ACCOUNT_ROW_ORDER_SQL}) AS rn
   FROM account_feed f, w
   WHERE f._change_type IS NOT NULL AND f._change_type <> 'update_preimage' AND f.account_id IS NOT NULL
     AND f._commit_timestamp BETWEEN CAST(replace(replace(w.min_ts, 'T', ' '), 'Z', '') || '+00' AS TIMESTAMPTZ)
@@ -146,12 +148,13 @@ UNION ALL
 SELECT * EXCLUDE (_change_type, _commit_version, _commit_timestamp) FROM net WHERE _change_type <> 'delete'
 """
 
-SYNC_TO_FILE_TARGET_SQL = """
+SYNC_TO_FILE_TARGET_SQL = f"""
 WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY account_id
     ORDER BY _commit_version DESC, (_change_type <> 'delete') DESC,
-             (_change_type IN ('insert', 'delete', 'update_postimage', 'merge')) DESC) AS rn
+             (_change_type IN ('insert', 'delete', 'update_postimage', 'merge')) DESC,
+             _commit_timestamp DESC, {ACCOUNT_ROW_ORDER_SQL}) AS rn
   FROM account_feed
   WHERE _change_type IS NOT NULL AND _change_type <> 'update_preimage' AND account_id IS NOT NULL
     AND _commit_version BETWEEN (SELECT max(_commit_version) // 4 FROM account_feed)
@@ -165,13 +168,14 @@ SELECT * EXCLUDE (_change_type, _commit_version, _commit_timestamp) FROM net WHE
 
 JDBC_MERGE_SQL = SYNC_TO_FILE_TARGET_SQL
 
-SYNC_HOLDINGS_TARGET_SQL = """
+SYNC_HOLDINGS_TARGET_SQL = f"""
 WITH w AS (SELECT min_ts, max_ts FROM sync_tasks WHERE target_table = 'dbo.holdings'),
 ranked AS (
   SELECT f.*, row_number() OVER (
     PARTITION BY account_id, asset_code
     ORDER BY _commit_version DESC, (_change_type <> 'delete') DESC,
-             (_change_type IN ('insert', 'delete', 'update_postimage', 'merge')) DESC) AS rn
+             (_change_type IN ('insert', 'delete', 'update_postimage', 'merge')) DESC,
+             _commit_timestamp DESC, {HOLDING_ROW_ORDER_SQL}) AS rn
   FROM holding_feed f, w
   WHERE f._change_type IS NOT NULL AND f._change_type <> 'update_preimage'
     AND f.account_id IS NOT NULL AND f.asset_code IS NOT NULL

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.compare import comparable_columns, row_hash
+from tidewater.functions.compare import comparable_columns
 
 CHANGE_TYPE = "_change_type"
 COMMIT_VERSION = "_commit_version"
@@ -89,16 +89,18 @@ def pick_order(rows: DataFrame) -> Column:
 
     Highest version first; within a version a non-delete beats a delete and a
     known change type beats an unknown one. Rows still tied are exact repeats
-    or conflicting rows of one commit; a hash of the row value picks one of
-    them the same way on every run, whatever the file order.
+    or conflicting rows of one commit; the greater row value, compared column
+    by column in table order (maps by their sorted entries, nulls lowest),
+    picks one of them the same way on every run, whatever the file order.
     """
     ct = F.col(CHANGE_TYPE)
+    values = [c for c in rows.columns if c not in FEED_COLUMNS]
     return F.struct(
         F.col(COMMIT_VERSION),
         (ct != F.lit(DELETE)).alias("non_delete"),
         ct.isin(*APPLICABLE_TYPES).alias("applicable"),
         F.col(COMMIT_TIMESTAMP),
-        row_hash(rows).alias("h"),
+        F.struct(*comparable_columns(rows, values)).alias("row"),
     )
 
 
