@@ -7,8 +7,8 @@ its final result does not depend on that:
 
 * Per-key state is a streaming aggregation: Spark's state store keeps, for
   every key, the best change seen so far by the same total order the batch
-  reduction uses (version, then non-delete, then known type, then a row
-  hash). The best of a union is the best of the bests, so merging batch after
+  reduction uses (version, then non-delete, then known type, then the
+  greater row value). The best of a union is the best of the bests, so merging batch after
   batch equals reducing the whole feed at once, and a late older row can
   never replace a newer one. Each micro-batch hands only the keys it changed
   to the sink, and replaying a batch after a crash changes nothing.
