@@ -135,3 +135,29 @@ def test_checkpoints_in_a_database_target(spark, scratch):
     store.save_times(ck.time_update(spark, [("t", "db", T + dt.timedelta(days=1))]))
     got = sorted((r["table_name"], r["latest_updated_timestamp"].astimezone(UTC)) for r in store.read().collect())
     assert got == [("t", T + dt.timedelta(days=1)), ("u", T)]
+
+
+def test_export_all_tables_carries_on_and_raises(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from tidewater.plans import export as ex
+
+    targets = spark.createDataFrame(
+        [("good", "json", "out/good", "default", None), ("bad", "csv", "out/bad", "default", None),
+         ("odd", "xml", "out/odd", "default", None)],
+        "source_table string, output_format string, prefix string, file_name_style string, suffix string",
+    ).withColumn("environment", F.lit("dev"))
+    h = history(spark, range(0, 3), "good").unionByName(history(spark, range(0, 3), "bad")) \
+        .unionByName(history(spark, range(0, 3), "odd"))
+    feed = spark.createDataFrame([(1, "a", "insert", 1, T)], "id int, v string, _change_type string, "
+                                 "_commit_version bigint, _commit_timestamp timestamp")
+    broken = feed.select("id", F.when(F.lit(True), F.raise_error(F.lit("source gone"))).alias("v"),
+                         "_change_type", "_commit_version", "_commit_timestamp")
+    store = ck.CheckpointStore(spark, f"{scratch}/ckpt")
+    with pytest.raises(ex.ExportRunError) as err:
+        ex.export_all_tables(spark, targets, h, store, {"good": feed, "bad": broken, "odd": feed}, f"{scratch}/x")
+    status = {o.source_table: o.status for o in err.value.outcomes}
+    assert status == {"good": "exported", "bad": "failed", "odd": "invalid_format"}
+    saved = {r["table_name"]: r["last_processed_version"] for r in store.read().collect()}
+    assert saved == {"good": 2}
