@@ -134,3 +134,15 @@ def test_write_partitions_and_retry():
     assert retry(flaky, first_wait=0.01) == "ok" and len(calls) == 3
     with pytest.raises(IOError):
         retry(lambda: (_ for _ in ()).throw(IOError("down")), first_wait=0.01)
+
+
+def test_replace_without_recreate_keeps_columns_and_needs_a_table(spark, scratch):
+    db = FolderDatabase(spark, f"{scratch}/db")
+    db.replace(spark.createDataFrame([(1, "a")], "id bigint, v string"), "dbo.t")
+    db.replace(spark.createDataFrame([("z", 9, "extra")], "v string, id int, w string"), "dbo.t",
+               create_table_auto=False)
+    back = db.read("dbo.t")
+    assert back.dtypes == [("id", "bigint"), ("v", "string")]
+    assert [tuple(r) for r in back.collect()] == [(9, "z")]
+    with pytest.raises(LookupError):
+        db.replace(spark.createDataFrame([(1,)], "id int"), "dbo.missing", create_table_auto=False)
