@@ -165,3 +165,40 @@ def test_order_changes_numbers_rows_in_order(spark):
     assert [r["seq"] for r in rows] == list(range(1, feed.count() + 1))
     keyed = [((r["id"] is not None), r["id"] or 0, r["_commit_timestamp"], r["_commit_version"]) for r in rows]
     assert keyed == sorted(keyed)
+
+
+def brute_force_latest(rows):
+    """Each key's last applicable change, computed row by row in Python."""
+    applicable = {"insert", "delete", "update_postimage", "merge"}
+    best = {}
+    for r in rows:
+        key, value, ctype, version, ts = r
+        if key is None or ctype is None or ctype == "update_preimage":
+            continue
+        rank = (version, ctype != "delete", ctype in applicable, ts, (value is not None, value or ""))
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    return sorted((r for _, r in best.values() if r[2] in applicable), key=lambda r: r[0])
+
+
+def test_reduction_matches_brute_force_on_random_feeds(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(
+        st.sampled_from([1, 2, 3, None]),
+        st.sampled_from(["a", "b", "", None]),
+        st.sampled_from(["insert", "delete", "update_postimage", "update_preimage", "merge", "upsert", None]),
+        st.integers(0, 3),
+    )
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(row, min_size=0, max_size=25))
+    def check(raw):
+        rows = [(k, v, t, ver, at(ver)) for k, v, t, ver in raw]
+        feed = spark.createDataFrame(rows, SCHEMA)
+        got = sorted((tuple(r) for r in ch.latest_changes(feed, "id").collect()), key=lambda r: r[0])
+        want = brute_force_latest(rows)
+        assert [g[:4] for g in got] == [w[:4] for w in want]
+
+    check()
