@@ -62,3 +62,27 @@ def test_reconcile_reports_each_problem(spark):
     source = spark.createDataFrame([(1, "a", "extra"), (2, "x", "e"), (4, "d", "e")], "id int, v string, w string")
     out = sorted((r["id"], r["issue"], r["changed_columns"]) for r in snapshots.reconcile(target, source, "id").collect())
     assert out == [(2, "different", "v"), (3, "extra_in_target", None), (4, "missing_in_target", None)]
+
+
+def test_diff_then_apply_round_trips_on_random_snapshots(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    value = st.sampled_from(["x", "y", "", None])
+    snapshot = st.dictionaries(st.integers(0, 12), st.tuples(value, st.sampled_from([None, {"k": "1"}, {"k": "2"}])),
+                               max_size=10)
+
+    @settings(max_examples=10, deadline=None)
+    @given(snapshot, snapshot)
+    def check(old_rows, new_rows):
+        schema = "id int, v string, m map<string,string>"
+        old = spark.createDataFrame([(k, v, m) for k, (v, m) in old_rows.items()], schema)
+        new = spark.createDataFrame([(k, v, m) for k, (v, m) in new_rows.items()], schema)
+        feed = snapshots.diff_snapshots(old, new, "id").withColumn("_commit_timestamp", F.current_timestamp())
+        rebuilt = ch.apply_changes(old, ch.net_change_rows(feed, "id"), "id")
+        got = sorted((r["id"], r["v"], tuple(sorted((r["m"] or {}).items())) if r["m"] is not None else None)
+                     for r in rebuilt.collect())
+        want = sorted((k, v, tuple(sorted(m.items())) if m is not None else None) for k, (v, m) in new_rows.items())
+        assert got == want
+
+    check()
