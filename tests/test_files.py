@@ -138,3 +138,22 @@ def test_json_text_escapes_and_keeps_non_ascii(spark, scratch):
     assert text.splitlines()[2] == '  {"id":2,"b":"","ok":false}'
     back = json.loads(text)
     assert back[0]["a"] == rows[0][1] and back[1] == {"id": 2, "b": "", "ok": False}
+
+
+def test_version_range_export_in_every_format(spark, scratch):
+    import datetime as dt
+
+    from tidewater.plans import export as ex
+
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    feed = spark.createDataFrame(
+        [(1, "a", "insert", 1, t), (1, "a", "update_preimage", 2, t), (1, "b", "update_postimage", 2, t),
+         (2, "c", "delete", 3, t), (3, "d", None, 3, t)],
+        "id int, v string, _change_type string, _commit_version bigint, _commit_timestamp timestamp")
+    for fmt in ("json", "CSV", "Parquet"):
+        folder = f"{scratch}/{fmt}"
+        out = ex.run_export(feed, "lake.silver.t", 2, 3, folder, None, fmt=fmt, run_time=t)
+        assert os.listdir(folder) == [f"t_20260101T000000Z.{fmt.lower()}"]
+        assert out.rows == 2 and out.status == "exported"
+        back = files.read_export(spark, out.path, fmt, schema="id int, v string")
+        assert sorted(map(tuple, back.collect())) == [(1, "b"), (2, "c")]
