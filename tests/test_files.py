@@ -157,3 +157,21 @@ def test_version_range_export_in_every_format(spark, scratch):
         assert out.rows == 2 and out.status == "exported"
         back = files.read_export(spark, out.path, fmt, schema="id int, v string")
         assert sorted(map(tuple, back.collect())) == [(1, "b"), (2, "c")]
+
+
+def test_export_names_follow_the_style_and_fall_back():
+    import datetime as dt
+
+    from tidewater.plans.export import export_name
+
+    run = dt.datetime(2026, 6, 7, 2, 0, tzinfo=dt.timezone.utc)
+    last = dt.datetime(2026, 5, 31, 23, 0, tzinfo=dt.timezone.utc)
+    base = {"source_table": "lake.silver.accounts", "suffix": None, "last_run_time": last}
+    assert export_name(dict(base, file_name_style="weekly_report", environment="dev"), run) == \
+        "weekly_report_2026-05-31_to_2026-06-07_east_dev"
+    assert export_name(dict(base, file_name_style="weekly_report", environment=None), run) == \
+        "accounts_20260607T020000Z"
+    assert export_name(dict(base, file_name_style="weekly_report", environment="qa", last_run_time=None), run) == \
+        "weekly_report_2026-01-01_to_2026-06-07_east_qa"
+    assert export_name(dict(base, file_name_style="default", environment="qa", suffix="full"), run) == \
+        "accounts_20260607T020000Z_full"
