@@ -165,7 +165,11 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(_pack(tokenizer_path, capacity, end_id, with_ids), schema)
 
 
+def default_tokenizer() -> str:
+    """Path of the word vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, with a checksum of each piece's ids."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_sequences(spark.read.parquet(f"{root}/documents.parquet"), path, with_ids=False)
+    return pack_sequences(spark.read.parquet(f"{root}/documents.parquet"), default_tokenizer(), with_ids=False)
