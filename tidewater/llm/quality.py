@@ -54,7 +54,7 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-total))
 
 
-def _tree(binned: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, depth: int, bins: int) -> list[tuple[list[tuple[int, bool, int]], np.ndarray, float]]:
+def tree_paths(binned: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, depth: int, bins: int, least: int = 20) -> list[tuple[list[tuple[int, bool, int]], np.ndarray, float]]:
     """Every path of a regression tree: its conditions, the rows it holds and its value."""
     done, open_ = [], [([], np.arange(len(binned)))]
     while open_:
@@ -64,7 +64,7 @@ def _tree(binned: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, depth:
         if path:
             done.append((path, rows, value))
         best = (1e-6, None)
-        if len(path) < depth and len(rows) > 20:
+        if len(path) < depth and len(rows) > least:
             for f in range(binned.shape[1]):
                 left_g = np.cumsum(np.bincount(binned[rows, f], g, bins))[:-1]
                 left_h = np.cumsum(np.bincount(binned[rows, f], h, bins))[:-1]
@@ -90,7 +90,7 @@ def fit_rules(values: np.ndarray, labels: np.ndarray, names: list[str], trees: i
     margin, found = np.full(len(labels), base), {}
     for _ in range(trees):
         p = 1 / (1 + np.exp(-margin))
-        paths = _tree(binned, labels - p, p * (1 - p), depth, 33)
+        paths = tree_paths(binned, labels - p, p * (1 - p), depth, 33)
         parents = {tuple(path[:-1]) for path, _, _ in paths}
         for path, rows, value in paths:
             if tuple(path) not in parents:
