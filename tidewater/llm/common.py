@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,6 +85,20 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
         yield pa.concat_tables(held).combine_chunks()
 
 
+def smallest_reached(n: int, pairs: np.ndarray) -> np.ndarray:
+    """For each of n rows, the smallest row that pairs connect it with."""
+    reached = np.arange(n)
+    while True:
+        least = np.minimum(reached[pairs[:, 0]], reached[pairs[:, 1]])
+        after = reached.copy()
+        np.minimum.at(after, pairs[:, 0], least)
+        np.minimum.at(after, pairs[:, 1], least)
+        after = after[after]
+        if (after == reached).all():
+            return reached
+        reached = after
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every linked node, from links (a, b) of any sortable type.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import connected_components, groups, id_key, id_value, stored
+from tidewater.llm.common import connected_components, groups, id_key, id_value, smallest_reached, stored
 
 #: Vectors in a tile, and rows of a tile that are multiplied at once.
 TILE, ROWS = 4096, 1024
@@ -45,20 +45,6 @@ def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(found)
 
 
-def smallest_reached(n: int, pairs: np.ndarray) -> np.ndarray:
-    """For each of n rows, the smallest row that pairs connect it with."""
-    reached = np.arange(n)
-    while True:
-        least = np.minimum(reached[pairs[:, 0]], reached[pairs[:, 1]])
-        after = reached.copy()
-        np.minimum.at(after, pairs[:, 0], least)
-        np.minimum.at(after, pairs[:, 1], least)
-        after = after[after]
-        if (after == reached).all():
-            return reached
-        reached = after
-
-
 def _compare(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, ["label", "dim", "i", "j"]):

@@ -4,8 +4,9 @@ Two texts whose sets overlap enough must share one of the first few shingles of
 each set in any common order of shingles. With rare shingles first, almost only
 similar texts meet, so texts are gathered by shared leading shingles. Inside a
 gathering, a signature tree holds OR-combined bitmaps and size ranges, and a
-dual traversal drops pairs of nodes that cannot overlap enough. What is left is
-compared exactly. No similar pair can be lost; only links that join two texts
+dual traversal drops pairs of nodes that cannot overlap enough. Only bitmaps
+travel that far; the texts that may still be similar follow and are compared
+exactly. No similar pair can be lost; only links that join two texts
 not yet connected are passed on, so a large group of copies yields a chain of
 links rather than all its pairs.
 """
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import connected_components, groups, id_key, id_value, keep_rows, stored, text_key
+from tidewater.llm.common import connected_components, groups, id_key, id_value, keep_rows, smallest_reached, stored, text_key
 from tidewater.llm.words import mix, shingle_sets
 
 FANOUT = 8
@@ -53,29 +54,38 @@ def _leading(width: int, percent: int, frequent: np.ndarray, rank: np.ndarray):
                 at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
                 order = np.where(frequent[at] == values, rank[at], 0)
             second = mix(values + np.uint64(1))
-            prints, firsts = [], []
+            prints, firsts, bitmaps = [], [], []
             for start, stop in zip(begin[:-1], begin[1:], strict=True):
                 own, n = values[start:stop], int(stop - start)
                 prints.append(np.array([own.sum(), second[start:stop].sum()], np.uint64).tobytes())
+                bitmaps.append(bitmap(own, bitmap_width(n)).tobytes())
                 firsts.append(own[np.argsort(order[start:stop], kind="stable")][: n + 1 + (-n * percent) // 100].view(np.int64) if n else own.view(np.int64))
             lengths = np.cumsum([0, *map(len, firsts)], dtype=np.int32)
             flat = pa.array(np.concatenate([np.zeros(0, np.int64), *firsts]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.diff(begin)), pa.array(prints, pa.binary()), pa.ListArray.from_arrays(pa.array(lengths), flat)],
-                ["key", "hash", "n", "print", "leading"],
+                [batch.column(0), batch.column(1), pa.array(np.diff(begin)), pa.array(prints, pa.binary()), pa.array(bitmaps, pa.binary()), pa.ListArray.from_arrays(pa.array(lengths), flat)],
+                ["key", "hash", "n", "print", "bits", "leading"],
             )
 
     return lead
 
 
-def candidate_pairs(values: np.ndarray, begin: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs (i, j), i < j, of sets that may be similar, from a dual traversal of their signature tree."""
-    sizes = np.diff(begin)
-    bits = 1 << int(np.clip(np.ceil(np.log2(4 * max(1, sizes.mean()))), 10, 14))
+def bitmap_width(n: int) -> int:
+    """Bits for a set of n shingles: two each, rounded up to a power of two."""
+    return 1 << max(6, (2 * n - 1).bit_length())
+
+
+def bitmap(values: np.ndarray, width: int) -> np.ndarray:
+    """A bit for each shingle by its last digits, so that OR of the halves gives the next smaller bitmap."""
+    marks = np.zeros(width, bool)
+    marks[(values & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(marks).view(np.uint64)
+
+
+def candidate_pairs(bitmaps: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of sets that may be similar, from a dual traversal of their signature tree."""
     order = np.argsort(sizes, kind="stable")
-    marks = np.zeros((len(sizes), bits), bool)
-    marks[np.repeat(np.arange(len(sizes)), sizes), (values >> np.uint64(64 - int(np.log2(bits)))).astype(np.int64)] = True
-    bitmap = np.packbits(marks, axis=1).view(np.uint64)[order]
+    bitmap = bitmaps[order]
     small = large = sizes[order]
     spare = large - np.bitwise_count(bitmap).sum(axis=1, dtype=np.int64)  # shingles beyond the bits they set
     levels = [(bitmap, small, large, spare)]
@@ -100,10 +110,35 @@ def candidate_pairs(values: np.ndarray, begin: np.ndarray, percent: int) -> np.n
     return order[pairs]
 
 
+def _near(percent: int):
+    """Texts of a gathering that may be similar to another, with the smallest text that such pairs reach."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, ["block_key", "block_hash", "i", "j"]):
+            n, bits = table["n"].to_numpy(), table["bits"].to_pylist()
+            widths, pairs = np.fromiter(map(len, bits), np.int64, len(bits)), [np.zeros((0, 2), np.int64)]
+            for width in np.unique(widths):
+                own = np.flatnonzero(widths == width)
+                above = np.flatnonzero((widths == 2 * width) & (n * percent <= 100 * n[own].max()))
+                if len(own) + len(above) < 2:
+                    continue
+                rows = np.frombuffer(b"".join(bits[k] for k in own), np.uint64).reshape(len(own), -1)
+                halves = np.frombuffer(b"".join(bits[k] for k in above), np.uint64).reshape(len(above), 2, rows.shape[1])
+                found = candidate_pairs(np.concatenate([rows, halves[:, 0] | halves[:, 1]]), n[np.concatenate([own, above])], percent)
+                pairs.append(np.concatenate([own, above])[found[(found < len(own)).any(axis=1)]])
+            found = np.concatenate(pairs)
+            least, at = smallest_reached(len(n), found), np.unique(found)
+            key, own = table["key"].to_numpy(), table["hash"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(x[k]) for k in (least[at], at) for x in (key, own)], ["block_key", "block_hash", "key", "hash"])
+
+    return near
+
+
 def spanning_links(values: np.ndarray, begin: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between similar sets that connect all sets which any chain of similar pairs connects."""
     n, sizes = len(begin) - 1, np.diff(begin)
-    pairs = candidate_pairs(values, begin, percent)
+    width = bitmap_width(int(sizes.mean()))
+    pairs = candidate_pairs(np.stack([bitmap(values[a:b], width) for a, b in zip(begin[:-1], begin[1:], strict=True)]), sizes, percent)
     if not len(pairs):
         return []
     both = np.concatenate([pairs, pairs[:, ::-1]])
@@ -139,6 +174,17 @@ def _links(width: int, percent: int):
     return link
 
 
+def _dealt(members: DataFrame, payload: str, sizes: DataFrame | None = None) -> DataFrame:
+    """Members (block, node, n and a payload) sorted into tasks: a block, or a pair of a large block's parts."""
+    parts = F.greatest(F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum("n") / PART_SHINGLES)).cast("int").alias("parts")
+    parts = (sizes or members).groupBy("block").agg(parts)
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    tasks = members.join(parts, "block").select("block", "node", "n", payload, own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    order = ["block_key", "block_hash", "i", "j"]
+    tasks = tasks.select("node.*", F.col("block.key").alias("block_key"), F.col("block.hash").alias("block_hash"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "n", payload)
+    return tasks.repartition(*order).sortWithinPartitions(*order)
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80, frequent_share: float = 1 / 512) -> DataFrame:
     """For every row, its number of distinct shingles and the smallest id that links reach.
 
@@ -157,23 +203,19 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     often = often.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toArrow()
     frequent, counts = often["shingle"].to_numpy().view(np.uint64), often["n"].to_numpy()
     sort = np.argsort(frequent)
-    sets = stored(texts.mapInArrow(_leading(width, percent, frequent[sort], counts[sort]), "key long, hash long, n long, print binary, leading array<long>"), "sets")
+    sets = texts.mapInArrow(_leading(width, percent, frequent[sort], counts[sort]), "key long, hash long, n long, print binary, bits binary, leading array<long>")
+    sets = stored(sets, "sets")
 
     node = F.struct("key", "hash")
-    distinct = stored(sets.filter("n > 0").groupBy("print", "n").agg(F.min(node).alias("node"), F.first("leading").alias("leading")), "distinct")
-    postings = distinct.select("node", "n", F.explode("leading").alias("shingle"))
+    distinct = stored(sets.filter("n > 0").groupBy("print", "n").agg(F.min(node).alias("node"), F.first("leading").alias("leading"), F.first("bits").alias("bits")), "distinct")
+    postings = distinct.select("node", F.explode("leading").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("node").alias("block"), F.max("node").alias("last")).filter("block != last").select("shingle", "block")
-    members = stored(postings.join(shared, "shingle").select("block", "node", "n").distinct(), "members")
-    parts = members.groupBy("block").agg(F.greatest(F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum("n") / PART_SHINGLES)).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    tasks = (
-        members.join(parts, "block")
-        .select("block", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .select("node.*", F.col("block.key").alias("block_key"), F.col("block.hash").alias("block_hash"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    order = ["block_key", "block_hash", "i", "j"]
-    gathered = texts.join(tasks, ["key", "hash"]).repartition(*order).sortWithinPartitions(*order)
-    links = gathered.mapInArrow(_links(width, percent), "a_key long, a_hash long, b_key long, b_hash long")
+    members = postings.join(shared, "shingle").select("block", "node").distinct().join(distinct.select("node", "n", "bits"), "node")
+    near = _dealt(stored(members, "members"), "bits").mapInArrow(_near(percent), "block_key long, block_hash long, key long, hash long")
+    near = near.distinct().select(F.struct(F.col("block_key").alias("key"), F.col("block_hash").alias("hash")).alias("block"), node.alias("node"))
+    near = stored(near.join(distinct.select("node", "n"), "node"), "near")
+    alike = texts.select(node.alias("node"), "text").join(near, "node")
+    links = _dealt(alike, "text", near).mapInArrow(_links(width, percent), "a_key long, a_hash long, b_key long, b_hash long")
     found = connected_components(links.select(F.struct(F.col("a_key").alias("key"), F.col("a_hash").alias("hash")).alias("a"), F.struct(F.col("b_key").alias("key"), F.col("b_hash").alias("hash")).alias("b")))
 
     classes = distinct.join(found, "node", "left").select("print", "n", F.coalesce("component", "node").alias("component"))
