@@ -21,38 +21,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import connected_components, groups, id_key, id_value, keep_rows, smallest_reached, stored, text_key
-from tidewater.llm.words import mix, shingle_sets
+from tidewater.llm.words import lookup, mix, shingle_sets, word_hashes
 
 FANOUT = 8
 #: Texts, and shingles of all texts, that one half of a gathering holds.
 PART_TEXTS, PART_SHINGLES = 1000, 1_000_000
-#: Frequent shingles known to all tasks. More of them only save comparisons.
+#: Frequent shingles, and frequent words, known to all tasks. More of them only save comparisons.
 KNOWN_FREQUENT = 1 << 17
+#: Share of all words from which on a word counts as common.
+COMMON_WORD = 1e-5
 
 
 def _frequent(width: int, share: float):
-    """Shingles in at least `share` of a batch's texts, and in how many."""
+    """Shingles in at least `share` of a batch's texts and words that are common in them, with their numbers."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, _ = shingle_sets(batch.column(0), width)
+            values, _, _ = shingle_sets(batch.column(0), width)
             found, n = np.unique(values, return_counts=True)
             often = n >= max(4, share * batch.num_rows)
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+            words, codes, _ = word_hashes(batch.column(0))
+            uses = np.bincount(codes, minlength=len(words))
+            common = uses >= max(4, COMMON_WORD * len(codes))
+            keys, numbers = np.concatenate([found[often], words[common]]), np.concatenate([n[often], uses[common]])
+            is_word = np.arange(len(keys)) >= often.sum()
+            yield pa.RecordBatch.from_arrays([pa.array(is_word), pa.array(keys.view(np.int64)), pa.array(numbers)], ["is_word", "item", "n"])
 
     return count
 
 
-def _leading(width: int, percent: int, frequent: np.ndarray, rank: np.ndarray):
-    """Each text's set size, the set's fingerprint, and its leading shingles, rare ones first."""
+def _known(counts: DataFrame, is_word: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent words or shingles, sorted, with their numbers."""
+    top = counts.filter(F.col("is_word") == is_word).orderBy(F.desc("n"), "item").limit(KNOWN_FREQUENT).toArrow()
+    items, n = top["item"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(items)
+    return items[order], n[order]
+
+
+def _leading(width: int, percent: int, shingles: tuple[np.ndarray, np.ndarray], words: tuple[np.ndarray, np.ndarray]):
+    """Each text's set size, the set's fingerprint and bitmap, and its leading shingles.
+
+    Shingles known to be frequent come last; the others are ordered by how common
+    their words are.
+    """
+    levels = (words[0], np.log2(words[1] / words[1].min(initial=1 << 60) + 1).astype(np.int64) if len(words[1]) else words[1])
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, begin = shingle_sets(batch.column(2), width)
-            order = np.zeros(len(values), np.int64)
-            if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
-                order = np.where(frequent[at] == values, rank[at], 0)
+            values, begin, order = shingle_sets(batch.column(2), width, levels)
+            often = lookup(*shingles, values)
+            order = np.where(often > 0, often + (1 << 32), order)
             second = mix(values + np.uint64(1))
             prints, firsts, bitmaps = [], [], []
             for start, stop in zip(begin[:-1], begin[1:], strict=True):
@@ -167,7 +185,7 @@ def _links(width: int, percent: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, ["block_key", "block_hash", "i", "j"]):
             key, own = table["key"].to_numpy(), table["hash"].to_numpy()
-            values, begin = shingle_sets(table["text"].combine_chunks(), width)
+            values, begin, _ = shingle_sets(table["text"].combine_chunks(), width)
             found = np.array(spanning_links(values, begin, percent), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(x[found[:, k]]) for k in (0, 1) for x in (key, own)], ["a_key", "a_hash", "b_key", "b_hash"])
 
@@ -199,11 +217,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     one row's text in each component) for `keep_rows`.
     """
     texts = docs.select(id_key(id_col).alias("key"), text_key(text_col).alias("hash"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    often = texts.select("text").mapInArrow(_frequent(width, frequent_share), "shingle long, n long")
-    often = often.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toArrow()
-    frequent, counts = often["shingle"].to_numpy().view(np.uint64), often["n"].to_numpy()
-    sort = np.argsort(frequent)
-    sets = texts.mapInArrow(_leading(width, percent, frequent[sort], counts[sort]), "key long, hash long, n long, print binary, bits binary, leading array<long>")
+    counts = texts.select("text").mapInArrow(_frequent(width, frequent_share), "is_word boolean, item long, n long")
+    counts = stored(counts.groupBy("is_word", "item").agg(F.sum("n").alias("n")), "frequent")
+    lead = _leading(width, percent, _known(counts, False), _known(counts, True))
+    sets = texts.mapInArrow(lead, "key long, hash long, n long, print binary, bits binary, leading array<long>")
     sets = stored(sets, "sets")
 
     node = F.struct("key", "hash")

@@ -30,29 +30,47 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 for a key that is not among the sorted `keys`."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words after lower-casing A-Z, each word's code, and where each text begins."""
+    distinct, codes, begin = split_words(pc.ascii_lower(texts))
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in distinct.to_pylist()), np.uint64, len(distinct)), codes, begin
+
+
+def shingle_sets(texts: pa.Array, width: int, levels: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's set of word shingles as sorted distinct 64-bit hashes, and where each set begins.
 
-    Words compare after lower-casing A-Z. A text of fewer than `width` words has
-    one shingle of all its words; a text without words has none.
+    A text of fewer than `width` words has one shingle of all its words; a text
+    without words has none. `levels` has sorted word hashes and a number for each;
+    third comes the sum of these numbers over every shingle's words.
     """
-    distinct, codes, begin = split_words(pc.ascii_lower(texts))
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in distinct.to_pylist()), np.uint64, len(distinct))
+    hashes, codes, begin = word_hashes(texts)
     words = hashes[codes] if len(codes) else np.zeros(0, np.uint64)
-    rolled = np.zeros(len(words), np.uint64)
+    level = lookup(*levels, hashes)[codes] if levels and len(codes) else np.zeros(len(words), np.int64)
+    rolled, summed = np.zeros(len(words), np.uint64), np.zeros(len(words), np.int64)
     for k in range(width):
         rolled[: len(words) - k] = mix(rolled[: len(words) - k] + words[k:])
-    sets, sizes = [], np.zeros(len(begin), np.int64)
+        summed[: len(words) - k] += level[k:]
+    sets, sums, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(len(begin), np.int64)
     for i in range(len(begin) - 1):
         start, stop = begin[i], begin[i + 1]
         if stop - start >= width:
-            own = np.unique(rolled[start : stop - width + 1])
+            own, first = np.unique(rolled[start : stop - width + 1], return_index=True)
+            sums.append(summed[start + first])
         elif stop > start:
             own = np.zeros(1, np.uint64)
             for word in words[start:stop]:
                 own = mix(own + word)
+            sums.append(level[start:stop].sum(keepdims=True))
         else:
             continue
         sets.append(own)
         sizes[i + 1] = len(own)
-    return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.cumsum(sizes)
+    return np.concatenate(sets), np.cumsum(sizes), np.concatenate(sums)
