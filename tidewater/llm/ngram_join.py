@@ -28,6 +28,8 @@ FANOUT = 8
 PART_TEXTS, PART_SHINGLES = 1000, 1_000_000
 #: Frequent shingles, and frequent words, known to all tasks. More of them only save comparisons.
 KNOWN_FREQUENT = 1 << 17
+#: Rows of ids that are broadcast, some 20 MB; beyond them both sides are shuffled.
+BROADCAST_ROWS = 250_000
 #: Share of all words from which on a word counts as common.
 COMMON_WORD = 1e-5
 
@@ -231,7 +233,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     near = _dealt(stored(members, "members"), "bits").mapInArrow(_near(percent), "block_key long, block_hash long, key long, hash long")
     near = near.distinct().select(F.struct(F.col("block_key").alias("key"), F.col("block_hash").alias("hash")).alias("block"), node.alias("node"))
     near = stored(near.join(distinct.select("node", "n"), "node"), "near")
-    alike = texts.select(node.alias("node"), "text").join(near, "node")
+    wanted = F.broadcast(near) if near.count() <= BROADCAST_ROWS else near
+    alike = texts.select(node.alias("node"), "text").join(wanted, "node")
     links = _dealt(alike, "text", near).mapInArrow(_links(width, percent), "a_key long, a_hash long, b_key long, b_hash long")
     found = connected_components(links.select(F.struct(F.col("a_key").alias("key"), F.col("a_hash").alias("hash")).alias("a"), F.struct(F.col("b_key").alias("key"), F.col("b_hash").alias("hash")).alias("b")))
 
