@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import connected_components, groups, id_key, id_value, keep_rows, smallest_reached, stored, text_key
-from tidewater.llm.words import lookup, mix, shingle_sets, word_hashes
+from tidewater.llm.words import lookup, mix, shingle_sets, slices, word_hashes
 
 FANOUT = 8
 #: Texts, and shingles of all texts, that one half of a gathering holds.
@@ -38,7 +38,7 @@ def _frequent(width: int, share: float):
     """Shingles in at least `share` of a batch's texts and words that are common in them, with their numbers."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             values, _, _ = shingle_sets(batch.column(0), width)
             found, n = np.unique(values, return_counts=True)
             often = n >= max(4, share * batch.num_rows)
@@ -69,7 +69,7 @@ def _leading(width: int, percent: int, shingles: tuple[np.ndarray, np.ndarray],
     levels = (words[0], np.log2(words[1] / words[1].min(initial=1 << 60) + 1).astype(np.int64) if len(words[1]) else words[1])
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 2):
             values, begin, order = shingle_sets(batch.column(2), width, levels)
             often = lookup(*shingles, values)
             order = np.where(often > 0, often + (1 << 32), order)

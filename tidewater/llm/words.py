@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+#: Bytes of text worked on at a time; the arrays made from them take some twenty times as much.
+SLICE_BYTES = 4 << 20
+
 #: An odd multiplier that spreads 64-bit values.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -25,6 +30,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, np.asarray(coded.indices), before[ends - ends[0]]
 
 
+def slices(batches: Iterator[pa.RecordBatch], text_col: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `SLICE_BYTES` of text, or of one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * SPREAD
     return values ^ (values >> np.uint64(29))
