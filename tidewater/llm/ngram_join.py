@@ -25,7 +25,7 @@ from tidewater.llm.words import lookup, mix, shingle_sets, slices, word_hashes
 
 FANOUT = 8
 #: Texts, and shingles of all texts, that one half of a gathering holds.
-PART_TEXTS, PART_SHINGLES = 1000, 1_000_000
+PART_TEXTS, PART_SHINGLES = 1000, 500_000
 #: Frequent shingles, and frequent words, known to all tasks. More of them only save comparisons.
 KNOWN_FREQUENT = 1 << 17
 #: Rows of ids that are broadcast, some 20 MB; beyond them both sides are shuffled.

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import split_words
+from tidewater.llm.words import slices, split_words
 
 #: Letters of a word that needs no normalising but lower-casing, then its closing marks.
 PLAIN_WORD = r"^(?P<letters>[a-zà-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
@@ -127,7 +127,7 @@ def balance(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int
 def _pack(path: str, capacity: int, end_id: int, with_ids: bool):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sequence = WordEncoder(path), TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in slices(batches, 1):
             ids, begin = encoder.encode(batch.column(1))
             lengths = np.diff(begin) + 1
             pieces = balance(lengths, capacity)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import mix, split_words
+from tidewater.llm.words import mix, slices, split_words
 
 SPACE = "▁"  # stands before each word in the vocabulary
 BASE = np.uint64(0x100000001B3)
@@ -95,7 +95,7 @@ def vocabulary(path: str) -> list[str]:
 def _count(path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = UnigramCounter(vocabulary(path))
-        for batch in batches:
+        for batch in slices(batches, 1):
             words, codes, begin = split_words(batch.column(1))
             order = np.asarray(pc.sort_indices(words))
             tokens = np.zeros(len(words), np.int64)
