@@ -126,8 +126,8 @@ def test_reduction_plan_has_no_python_and_one_exchange(spark):
     plan = ch.latest_changes(fixture_feed(spark), "id")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "partial_max_by" in plan  # combined on the map side before the shuffle
-    assert "Window" not in plan
+    # Each map task keeps one row per key before the shuffle.
+    assert plan.rindex("WindowGroupLimit") > plan.index("Exchange hashpartitioning")
 
 
 def test_intervals_cross_version_blocks(spark):

@@ -161,3 +161,55 @@ def test_export_all_tables_carries_on_and_raises(spark, scratch):
     assert status == {"good": "exported", "bad": "failed", "odd": "invalid_format"}
     saved = {r["table_name"]: r["last_processed_version"] for r in store.read().collect()}
     assert saved == {"good": 2}
+
+
+def test_an_update_without_run_time_keeps_its_version(spark):
+    existing = spark.createDataFrame([("a", T, 1, "s3")], ck.VERSION_CHECKPOINT_SCHEMA)
+    updates = ck.version_update(spark, [("a", "s3", 9, None), ("b", "s3", 4, None)])
+    out = ck.upsert_version_checkpoint(existing, updates).collect()
+    assert {r["table_name"]: r["last_processed_version"] for r in out} == {"a": 9, "b": 4}
+
+
+def test_a_read_error_leaves_database_checkpoints_alone(spark, scratch):
+    import pytest
+
+    from tidewater.sinks.folder_db import FolderDatabase
+
+    class Unreachable(FolderDatabase):
+        down = False
+
+        def read(self, name, schema=None):
+            if self.down:
+                raise OSError("connection lost")
+            return super().read(name, schema)
+
+    db = Unreachable(spark, f"{scratch}/db")
+    store = ck.DatabaseCheckpointStore(db, "meta.load_status")
+    store.save_times(ck.time_update(spark, [("t", "db", T)]))
+    db.down = True
+    with pytest.raises(OSError):
+        store.save_times(ck.time_update(spark, [("u", "db", T)]))
+    db.down = False
+    assert [r["table_name"] for r in store.read().collect()] == ["t"]
+
+
+def test_schedule_fields_with_wraps_and_steps():
+    from tidewater.plans.schedule import schedule_fields
+
+    assert schedule_fields("0,30 0/1 22-2 * * ?")["second"] == {0, 30}
+    assert schedule_fields("0 0/1 * * * ?")["minute"] == set(range(60))
+    assert schedule_fields("0 0 22-2 * * ?")["hour"] == {22, 23, 0, 1, 2}
+
+
+def test_commits_from_before_the_period_go_out_with_the_first_run(spark):
+    from tidewater.plans.schedule import plan_group_runs
+
+    start, end = dt.datetime(2026, 1, 1, tzinfo=UTC), dt.datetime(2026, 1, 5, tzinfo=UTC)
+    targets = spark.createDataFrame([("t", "0,30 0 3 * * ?")], "source_table string, schedule string")
+    commits = [("t", 1, dt.datetime(2025, 6, 1, tzinfo=UTC)), ("t", 2, dt.datetime(2026, 1, 2, 3, 0, 10, tzinfo=UTC)),
+               ("t", 3, dt.datetime(2026, 1, 4, 4, tzinfo=UTC))]
+    history = spark.createDataFrame(commits, "table_name string, version bigint, timestamp timestamp")
+    counts = spark.createDataFrame([("t", 1, 5)], "source_table string, version bigint, rows bigint")
+    got = plan_group_runs(spark, targets, history, checkpoint(spark, False), counts, start, end).collect()
+    assert sorted((r["run_time"].astimezone(UTC), r["min_version"], r["rows"]) for r in got) == [
+        (dt.datetime(2026, 1, 1, 3, tzinfo=UTC), 1, 5), (dt.datetime(2026, 1, 2, 3, 0, 30, tzinfo=UTC), 2, 0)]

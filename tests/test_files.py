@@ -175,3 +175,9 @@ def test_export_names_follow_the_style_and_fall_back():
         "weekly_report_2026-01-01_to_2026-06-07_east_qa"
     assert export_name(dict(base, file_name_style="default", environment="qa", suffix="full"), run) == \
         "accounts_20260607T020000Z_full"
+
+
+def test_csv_keeps_line_breaks(spark, scratch):
+    df = spark.createDataFrame([(1, "a\nb"), (2, "c\r\nd"), (3, "")], "id int, v string")
+    files.export_single_file(df, f"{scratch}/lines.csv", "csv")
+    assert sorted(map(tuple, files.read_export(spark, f"{scratch}/lines.csv", "csv", df.schema).collect())) == [(1, "a\nb"), (2, "c\r\nd"), (3, "")]

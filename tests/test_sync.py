@@ -8,7 +8,7 @@ import pytest
 
 from tidewater.plans import sync
 from tidewater.sinks.folder_db import FolderDatabase
-from tidewater.sinks.jdbc import SqlServerDialect, retry, write_partitions
+from tidewater.sinks.jdbc import JdbcTarget, SqlServerDialect, retry, write_partitions
 from tidewater.sources.checkpoints import TIMESTAMP_CHECKPOINT_SCHEMA, CheckpointStore
 
 UTC = dt.timezone.utc
@@ -146,3 +146,65 @@ def test_replace_without_recreate_keeps_columns_and_needs_a_table(spark, scratch
     assert [tuple(r) for r in back.collect()] == [(9, "z")]
     with pytest.raises(LookupError):
         db.replace(spark.createDataFrame([(1,)], "id int"), "dbo.missing", create_table_auto=False)
+
+
+def test_two_merges_into_one_table_in_a_transaction_both_count(spark, scratch):
+    db = FolderDatabase(spark, f"{scratch}/db")
+    schema = "id bigint, v string, _change_type string"
+    db.merge(spark.createDataFrame([(1, "a", "insert")], schema), "dbo.t", ["id"])
+    db.begin()
+    db.merge(spark.createDataFrame([(2, "b", "insert")], schema), "dbo.t", ["id"])
+    db.merge(spark.createDataFrame([(3, "c", "insert"), (1, "a", "delete")], schema), "dbo.t", ["id"])
+    db.commit()
+    assert sorted(map(tuple, db.read("dbo.t").collect())) == [(2, "b"), (3, "c")]
+    db.begin()
+    db.merge(spark.createDataFrame([(2, "b", "delete")], schema), "dbo.t", ["id"])
+    db.rollback()
+    assert sorted(map(tuple, db.read("dbo.t").collect())) == [(2, "b"), (3, "c")]
+
+
+class RecordedTarget(JdbcTarget):
+    """Notes statements instead of sending them; the first ones to contain `fails` raise an error."""
+
+    def __init__(self, spark, fails="", times=0):
+        super().__init__(spark, "jdbc:none", {})
+        self.said, self.fails, self.times = [], fails, times
+
+    def begin(self):
+        self._in_transaction = True
+        self.said.append("begin")
+
+    def commit(self):
+        self._in_transaction = False
+        self.said.append("commit")
+
+    def close(self):
+        self.said.append("close")
+
+    def execute(self, sql):
+        if self.times and self.fails in sql:
+            self.times -= 1
+            raise OSError("deadlock")
+        self.said.append(sql.split(" [")[0])
+
+    def _write(self, df, table, mode, extra=None):
+        self.said.append(f"{mode} {table}")
+
+
+def test_database_writes_repeat_whole_transactions(spark):
+    rows = spark.createDataFrame([(1, "a")], "id int, v string")
+    target = RecordedTarget(spark, "INSERT", 1)
+    target.append(rows, "dbo.t")
+    assert target.said == ["overwrite dbo.t_temp_load", "begin", "close", "begin", "INSERT INTO", "DROP TABLE IF EXISTS", "commit"]
+    target = RecordedTarget(spark, "INSERT", 1)
+    target.replace(rows, "dbo.t", create_table_auto=False)
+    assert target.said == ["overwrite dbo.t_temp_load", "begin", "TRUNCATE TABLE", "close", "begin", "TRUNCATE TABLE", "INSERT INTO", "DROP TABLE IF EXISTS", "commit"]
+    target = RecordedTarget(spark, "MERGE", 1)
+    target.begin()
+    with pytest.raises(OSError):
+        target.merge(rows, "dbo.t", ["id"])
+
+
+def test_long_names_have_staging_tables_of_their_own():
+    d = SqlServerDialect()
+    assert d.staging_name("dbo." + "x" * 126 + "a") != d.staging_name("dbo." + "x" * 126 + "b")

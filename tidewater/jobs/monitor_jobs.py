@@ -43,11 +43,14 @@ def reconcile_feed_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined accounts-feed rows with their reason; the quarantine is also written as a table."""
+    """Quarantined accounts-feed rows with their reason; clean and quarantined rows are both written as tables."""
     lk = lake(spark, root)
     history = lk.table("table_history").where(F.col("table_name") == F.lit(ACCOUNTS)).select("version")
-    clean, quarantined = mon.validate_feed(lk.table("account_feed"), "account_id", history)
     work = work_dir(spark, "validate_feed")
+    labelled = VersionedTable(spark, f"{work}/labelled/account_feed")
+    labelled.write(mon.label_feed(lk.table("account_feed"), "account_id", history))
+    clean, quarantined = mon.split_labelled(labelled.read())
+    VersionedTable(spark, f"{work}/clean/account_feed").write(clean)
     table = VersionedTable(spark, f"{work}/quarantine/account_feed")
     table.write(quarantined)
     return table.read()
@@ -57,8 +60,7 @@ def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per quarantine reason of the accounts feed."""
     lk = lake(spark, root)
     history = lk.table("table_history").where(F.col("table_name") == F.lit(ACCOUNTS)).select("version")
-    _, quarantined = mon.validate_feed(lk.table("account_feed"), "account_id", history)
-    return mon.reason_counts(quarantined)
+    return mon.reason_counts(mon.label_feed(lk.table("account_feed"), "account_id", history))
 
 
 CHANGE_VOLUME_BY_DAY_SQL = """

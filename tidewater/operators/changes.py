@@ -139,15 +139,11 @@ def latest_changes(
 
 
 def _pick_last(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    values = [c for c in columns if c not in keys]
-    picked = (
-        rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in values]), pick_order(rows)).alias(_PICK))
-        # Keys come from the grouping itself, so the result stays partitioned by key
-        # and a later join or merge on the key needs no second shuffle.
-        .select(*[F.col(f"`{c}`") if c in keys else F.col(f"{_PICK}.`{c}`").alias(c) for c in columns])
-    )
-    return applicable_changes(picked)
+    # Every map task passes on one row per key at most, so a busy key cannot fill a task. The
+    # result stays partitioned by key, and a later merge on the key needs no second shuffle.
+    best_first = Window.partitionBy(*keys).orderBy(pick_order(rows).desc())
+    picked = rows.withColumn(_PICK, F.row_number().over(best_first)).where(F.col(_PICK) == 1)
+    return applicable_changes(picked.select(*[F.col(f"`{c}`") for c in columns]))
 
 
 def _all_tied(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -159,7 +155,8 @@ def _all_tied(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame
     for k, r in zip(keys, renamed):
         term = F.col(k).eqNullSafe(F.col(r))
         cond = term if cond is None else cond & term
-    tied = rows.join(best, cond, "inner").where(rank == F.col(_RANK)).select(*[F.col(f"`{c}`") for c in columns])
+    # The rank is part of the join, so a null key that holds many rows is spread over its versions.
+    tied = rows.join(best, cond & (rank == F.col(_RANK)), "inner").select(*[F.col(f"`{c}`") for c in columns])
     return applicable_changes(dedupe_rows(tied))
 
 

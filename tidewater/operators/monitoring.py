@@ -109,6 +109,17 @@ def validate_feed(feed: DataFrame, keys: str | Sequence[str], known_versions: Da
     never lands in one task; the k - 1 copies are then rebuilt in bounded
     chunks spread over the cluster.
     """
+    return split_labelled(label_feed(feed, keys, known_versions))
+
+
+def split_labelled(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean rows and the quarantined rows that `label_feed` describes."""
+    rows = replicate(labelled, "copies")
+    return rows.where(F.col("reason").isNull()).drop("reason"), rows.where(F.col("reason").isNotNull())
+
+
+def label_feed(feed: DataFrame, keys: str | Sequence[str], known_versions: DataFrame) -> DataFrame:
+    """Every different row once for each outcome: its `reason` (null when clean) and number of `copies`."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     columns = feed.columns
     cmp_names = [f"__c{i}" for i in range(len(columns))]
@@ -145,17 +156,13 @@ def validate_feed(feed: DataFrame, keys: str | Sequence[str], known_versions: Da
                      F.lit(1).cast("long").alias("copies")),
         )).alias("__plan"),
     ).select(*[F.col(f"`{c}`") for c in columns], F.explode("__plan").alias("__p"))
-    plan = plan.select(*[F.col(f"`{c}`") for c in columns], F.col("__p.reason").alias("reason"),
+    return plan.select(*[F.col(f"`{c}`") for c in columns], F.col("__p.reason").alias("reason"),
                        F.col("__p.copies").alias("copies")).where(F.col("copies") > 0)
-    rows = replicate(plan, "copies")
-    quarantined = rows.where(F.col("reason").isNotNull())
-    clean = rows.where(F.col("reason").isNull()).drop("reason")
-    return clean, quarantined
 
 
-def reason_counts(quarantined: DataFrame) -> DataFrame:
-    """Rows per quarantine reason."""
-    return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+def reason_counts(labelled: DataFrame) -> DataFrame:
+    """Rows per quarantine reason, summed from the copies that `label_feed` counts."""
+    return labelled.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.sum("copies").alias("rows"))
 
 
 def replicate(df: DataFrame, count_column: str, chunk: int = 10_000) -> DataFrame:
@@ -170,8 +177,5 @@ def replicate(df: DataFrame, count_column: str, chunk: int = 10_000) -> DataFram
     sized = sliced.select(
         "*", F.least(F.lit(chunk).cast("long"), n - F.col("__chunk") * F.lit(chunk)).alias("__size")
     )
-    big = sized.where(F.col(count_column) > F.lit(chunk)).repartition("__h", "__chunk")
-    small = sized.where(F.col(count_column) <= F.lit(chunk))
-    parts = small.unionByName(big)
-    out = parts.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__size"))).alias("__i"))
+    out = sized.repartition("__h", "__chunk").select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__size"))).alias("__i"))
     return out.drop("__h", "__chunk", "__size", "__i", count_column)

@@ -6,18 +6,20 @@ the group's previous run: the versions committed after it (and after the
 table's saved checkpoint) up to the run time. Planning this for a whole year
 is a set-based Spark job: the run times are generated and filtered by the
 schedule's fields, and every commit is assigned to the first run at or after
-its commit time with an equi-join on the day (commits look ahead only as far
-as the longest gap between runs), so no task ever sees a whole table's history.
+its commit time with an equi-join on the day: a calendar holds each day's runs
+and the next run after that day, so no task ever sees a whole table's history.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.timeutil import utc_date, utc_literal, utc_wall_clock
+from tidewater.operators.ranges import checkpoint_per_table
 
 # Quartz-style names for months and days of the week (1 = Sunday).
 MONTHS = {"JAN": 1, "FEB": 2, "MAR": 3, "APR": 4, "MAY": 5, "JUN": 6,
@@ -25,6 +27,9 @@ MONTHS = {"JAN": 1, "FEB": 2, "MAR": 3, "APR": 4, "MAY": 5, "JUN": 6,
 DAYS = {"SUN": 1, "MON": 2, "TUE": 3, "WED": 4, "THU": 5, "FRI": 6, "SAT": 7}
 
 
+log = logging.getLogger(__name__)
+
+
 class ScheduleError(ValueError):
     """A schedule text that cannot be read."""
 
@@ -36,8 +41,8 @@ def _field(text: str, lo: int, hi: int, names: dict[str, int] | None = None) ->
         return None
     out: set[int] = set()
     for part in text.split(","):
-        step = 1
-        if "/" in part:
+        step, stepped = 1, "/" in part
+        if stepped:
             part, step_text = part.split("/", 1)
             step = int(step_text)
         if part in ("*", ""):
@@ -47,10 +52,12 @@ def _field(text: str, lo: int, hi: int, names: dict[str, int] | None = None) ->
             a, b = _value(x, names), _value(y, names)
         else:
             a = _value(part, names)
-            b = hi if step > 1 else a
+            b = hi if stepped else a
         if not (lo <= a <= hi and lo <= b <= hi):
             raise ScheduleError(f"value out of range in {text!r}")
-        out.update(range(a, b + 1, step))
+        # A range such as 22-2 wraps around the end of the field.
+        span = range(a, b + 1) if a <= b else [*range(a, hi + 1), *range(lo, b + 1)]
+        out.update(span[::step])
     return out
 
 
@@ -79,9 +86,9 @@ def schedule_fields(cron: str) -> dict[str, set[int] | None]:
 def run_times(spark: SparkSession, schedules: DataFrame, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
     """Every run time in `[start, end)` of each distinct `schedule`, as (schedule, run_time).
 
-    Days of the period are generated by Spark, expanded only by the hours and
-    minutes the schedule allows, and kept where the day fields allow them.
-    Unreadable schedules give no runs.
+    Days of the period are generated by Spark, expanded only by the times of day
+    the schedule allows, and kept where the day fields allow them. Unreadable
+    schedules give no runs and are logged as errors.
     """
     day0 = int(start.timestamp()) // 86400
     n_days = (int(end.timestamp()) - day0 * 86400 + 86399) // 86400
@@ -91,13 +98,16 @@ def run_times(spark: SparkSession, schedules: DataFrame, start: _dt.datetime, en
         cron = row["schedule"]
         try:
             fields = schedule_fields(cron)
-        except (ScheduleError, ValueError):
+        except (ScheduleError, ValueError, AttributeError) as error:
+            log.error("schedule %r has no runs: %s", cron, error)
             continue
         hours = sorted(fields["hour"] or range(24))
         minutes = sorted(fields["minute"] or range(60))
-        second = min(fields["second"]) if fields["second"] else 0
-        offsets = [h * 3600 + m * 60 + second for h in hours for m in minutes]
-        runs = days.select("day_no", F.explode(F.array(*[F.lit(o) for o in offsets])).alias("offset")).select(
+        seconds = sorted(fields["second"] or range(60))
+        times = days
+        for name, allowed in (("h", hours), ("m", minutes), ("s", seconds)):
+            times = times.select("*", F.explode(F.array(*[F.lit(v) for v in allowed])).alias(name))
+        runs = times.select("day_no", (F.col("h") * 3600 + F.col("m") * 60 + F.col("s")).alias("offset")).select(
             F.timestamp_seconds(F.col("day_no") * 86400 + F.col("offset")).alias("run_time"))
         wall = utc_wall_clock(F.col("run_time"))
         cond = (F.col("run_time") >= utc_literal(start)) & (F.col("run_time") < utc_literal(end))
@@ -112,6 +122,18 @@ def run_times(spark: SparkSession, schedules: DataFrame, start: _dt.datetime, en
     return out
 
 
+def run_calendar(runs: DataFrame, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
+    """For each schedule and day of the period, the day's runs (`today`) and the first run after it (`next_run`)."""
+    every_day = F.sequence(utc_date(utc_literal(start)), utc_date(utc_literal(end)))
+    days = runs.select("schedule").distinct().select("schedule", F.explode(every_day).alias("day"))
+    by_day = runs.groupBy("schedule", utc_date(F.col("run_time")).alias("day")).agg(F.collect_list("run_time").alias("today"))
+    later = Window.partitionBy("schedule").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    none = F.array().cast("array<timestamp>")
+    return days.join(by_day, ["schedule", "day"], "left").select(
+        "schedule", "day", F.coalesce("today", none).alias("today"),
+        F.first(F.array_min("today"), ignorenulls=True).over(later).alias("next_run"))
+
+
 def plan_group_runs(
     spark: SparkSession,
     targets: DataFrame,
@@ -130,17 +152,9 @@ def plan_group_runs(
     commits and the number of feed rows it exports.
     """
     runs = run_times(spark, targets, start, end)
-    # Commits look ahead at most this many days for their run: the longest gap
-    # between runs of a schedule, or from the period start to its first run.
-    t = F.unix_seconds("run_time")
-    gaps = runs.select("schedule", (t - F.lag(t).over(_by_time())).alias("gap"), t.alias("t")).groupBy(
-        "schedule").agg(F.max("gap").alias("gap"), F.min("t").alias("first")).collect()
-    lookahead = 1
-    for g in gaps:
-        first_gap = g["first"] - int(start.timestamp())
-        lookahead = max(lookahead, int((g["gap"] or 0) // 86400) + 2, int(first_gap // 86400) + 2)
-    saved = checkpoints.where(F.col("destination_type") == F.lit(destination)).groupBy(
-        F.col("table_name").alias("source_table")).agg(F.max("last_processed_version").alias("saved"))
+    calendar = run_calendar(runs, start, end)
+    saved = checkpoint_per_table(checkpoints, destination).select(
+        F.col("table_name").alias("source_table"), F.col("ckpt.last_processed_version").alias("saved"))
     commits = (
         history.dropDuplicates(["table_name", "version"])
         .select(F.col("table_name").alias("source_table"), "version", F.col("timestamp").alias("commit_time"))
@@ -149,19 +163,13 @@ def plan_group_runs(
         .where(F.col("saved").isNull() | (F.col("version") > F.col("saved")))
         .where((F.col("commit_time") < utc_literal(end)))
     )
-    ahead = commits.select("*", F.explode(F.sequence(F.lit(0), F.lit(lookahead))).alias("d")).select(
-        "*", F.date_add(utc_date(F.col("commit_time")), F.col("d")).alias("run_day"))
-    day_runs = runs.select("schedule", "run_time", utc_date(F.col("run_time")).alias("run_day"))
-    matched = ahead.join(day_runs, ["schedule", "run_day"]).where(F.col("run_time") >= F.col("commit_time"))
-    first_run = matched.groupBy("schedule", "source_table", "version").agg(F.min("run_time").alias("run_time"))
+    # What was committed before the period is pending at its first run.
+    at = F.greatest(F.col("commit_time"), utc_literal(start))
+    matched = commits.select("*", at.alias("at"), utc_date(at).alias("day")).join(calendar, ["schedule", "day"])
+    run_time = F.coalesce(F.array_min(F.filter("today", lambda r: r >= F.col("at"))), F.col("next_run"))
+    first_run = matched.select("schedule", "source_table", "version", run_time.alias("run_time")).where(F.col("run_time").isNotNull())
     with_rows = first_run.join(feed_counts, ["source_table", "version"], "left")
     return with_rows.groupBy("schedule", "source_table", "run_time").agg(
         F.min("version").alias("min_version"), F.max("version").alias("max_version"),
         F.count(F.lit(1)).alias("commits"), F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
     )
-
-
-def _by_time():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("schedule").orderBy("run_time")

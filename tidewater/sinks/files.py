@@ -178,12 +178,12 @@ def export_single_file(
 
 def _join_parts(fs: FileSystem, folder: str, target: str, *, head: bytes = b"", tail: bytes = b"",
                 trim_last: int = 0, empty: bytes = b"") -> None:
-    parts = [(full, size) for name, full, is_dir, size in fs.list(folder)
+    parts = [(int(name.split("-")[1]), full) for name, full, is_dir, size in fs.list(folder)
              if not is_dir and name.startswith("part-") and size > 0]
     if not parts:
         fs.write_text(target, empty.decode("utf-8"))
         return
-    fs.concat_files([p for p, _ in parts], target, head=head, tail=tail, trim_last=trim_last)
+    fs.concat_files([p for _, p in sorted(parts)], target, head=head, tail=tail, trim_last=trim_last)
 
 
 def export_partitioned(
@@ -256,6 +256,7 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema: StructType | N
         # keeps "" as empty text while an unquoted empty field still reads as null.
         opts["nullValue"] = CSV_READ_NULL
         opts["emptyValue"] = ""
+        opts.setdefault("multiLine", "true")  # text may hold line breaks
         return reader.options(**opts).csv(path)
     if fmt == "json":
         return reader.options(**dict(JSON_OPTIONS, multiLine="true", **(options or {}))).json(path)

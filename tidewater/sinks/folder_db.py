@@ -26,19 +26,24 @@ class FolderDatabase:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
-        self._pending: list[tuple[VersionedTable, str]] | None = None
+        self._pending: dict[str, tuple[VersionedTable, str]] | None = None
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name.replace('.', '/')}")
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """A table's current rows; a table never written yet reads from its seed, if one is given."""
+        """A table's published rows; a table never written yet reads from its seed, if one is given."""
         df = self.table(name).read(schema)
         if df is None and name in self.seeds:
             reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
             df = reader.parquet(self.seeds[name])
         return df
 
+    def _latest(self, name: str) -> DataFrame | None:
+        """What a further write builds on: rows staged by the open transaction, or else the published ones."""
+        staged = (self._pending or {}).get(self.table(name).path)
+        return self.spark.read.parquet(staged[1]) if staged else self.read(name)
+
     def exists(self, name: str) -> bool:
         return self.table(name).exists() or name in self.seeds
 
@@ -46,17 +51,17 @@ class FolderDatabase:
         table = self.table(name)
         folder = table.stage(df)
         if self._pending is not None:
-            self._pending.append((table, folder))
+            self._pending[table.path] = (table, folder)
         else:
             table.publish(folder)
 
     def begin(self) -> None:
         """Start a transaction: later writes stay staged until :meth:`commit`."""
-        self._pending = []
+        self._pending = {}
 
     def commit(self) -> None:
-        pending, self._pending = self._pending or [], None
-        for table, folder in pending:
+        pending, self._pending = self._pending or {}, None
+        for table, folder in pending.values():
             table.publish(folder)
 
     def rollback(self) -> None:
@@ -74,7 +79,7 @@ class FolderDatabase:
 
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows; the new version holds the old rows and the new ones."""
-        current = self.read(name)
+        current = self._latest(name)
         self._save(name, df if current is None else current.unionByName(df))
 
     def merge(self, net: DataFrame, name: str, keys: Sequence[str], *, schema: StructType | None = None) -> None:
@@ -91,7 +96,7 @@ class FolderDatabase:
         staging.publish(folder)
         try:
             staged = staging.read()
-            current = self.read(name)
+            current = self._latest(name)
             if current is None:
                 if schema is None:
                     schema = StructType([f for f in net.schema.fields if f.name != CHANGE_TYPE])

@@ -13,6 +13,7 @@ SQL Server; identifiers are always quoted.
 
 from __future__ import annotations
 
+import hashlib
 import time
 from collections.abc import Callable, Sequence
 
@@ -69,9 +70,12 @@ class SqlServerDialect:
         return ".".join(self.quote(p) for p in table.split("."))
 
     def staging_name(self, table: str) -> str:
-        """`<table>_temp_load`, shortened so the last name part fits 128 characters."""
+        """`<table>_temp_load`; a longer name than 128 characters is cut and told apart by its hash."""
         parts = table.split(".")
-        last = parts[-1][: MAX_IDENTIFIER - len(STAGING_SUFFIX)] + STAGING_SUFFIX
+        last = parts[-1] + STAGING_SUFFIX
+        if len(last) > MAX_IDENTIFIER:
+            mark = "_" + hashlib.sha256(parts[-1].encode()).hexdigest()[:16] + STAGING_SUFFIX
+            last = parts[-1][: MAX_IDENTIFIER - len(mark)] + mark
         return ".".join(parts[:-1] + [last])
 
     def column_types(self, schema: StructType, serialized: bool = True) -> list[tuple[str, str]]:
@@ -96,6 +100,10 @@ class SqlServerDialect:
         q = schema_name.replace("'", "''")
         return f"IF SCHEMA_ID('{q}') IS NULL EXEC('CREATE SCHEMA {self.quote(schema_name)}')"
 
+    def object_id(self, table: str) -> str:
+        """A query whose only value is null when the table is missing."""
+        return "SELECT OBJECT_ID('{}')".format(self.qualified(table).replace("'", "''"))
+
     def insert_select(self, target: str, staging: str, columns: Sequence[str]) -> str:
         cols = ", ".join(self.quote(c) for c in columns)
         return f"INSERT INTO {self.qualified(target)} ({cols}) SELECT {cols} FROM {self.qualified(staging)}"
@@ -132,6 +140,7 @@ class JdbcTarget:
         self.serialize_binary = serialize_binary
         self.max_connections = max_connections
         self._conn = None
+        self._in_transaction = False
 
     # Connection for single statements and transactions (driver side, JVM).
     def connection(self):
@@ -155,19 +164,56 @@ class JdbcTarget:
 
     def begin(self) -> None:
         self.connection().setAutoCommit(False)
+        self._in_transaction = True
 
     def commit(self) -> None:
         self.connection().commit()
         self.connection().setAutoCommit(True)
+        self._in_transaction = False
 
     def rollback(self) -> None:
+        self._in_transaction = False
         self.connection().rollback()
         self.connection().setAutoCommit(True)
 
     def close(self) -> None:
-        if self._conn is not None:
-            self._conn.close()
-            self._conn = None
+        conn, self._conn = self._conn, None
+        if conn is not None:
+            conn.close()
+
+    def run_together(self, statements: Sequence[str]) -> None:
+        """Run statements so that all of them take effect, or none.
+
+        On their own they are one transaction, which is repeated whole on a new
+        connection after an error. Within an open transaction an error is raised
+        at once, since the database may have undone what came before.
+        """
+        if self._in_transaction:
+            for sql in statements:
+                self.execute(sql)
+            return
+
+        def attempt() -> None:
+            self.begin()
+            try:
+                for sql in statements:
+                    self.execute(sql)
+                self.commit()
+            except Exception:
+                self._in_transaction = False
+                self.close()  # an unfinished transaction ends with its connection
+                raise
+
+        retry(attempt)
+
+    def exists(self, table: str) -> bool:
+        """Whether the database has the table; errors are raised, not taken for a missing table."""
+        stmt = self.connection().createStatement()
+        try:
+            rows = stmt.executeQuery(self.dialect.object_id(table))
+            return bool(rows.next() and rows.getObject(1) is not None)
+        finally:
+            stmt.close()
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.dialect.qualified(table), properties=self.properties)
@@ -195,31 +241,34 @@ class JdbcTarget:
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows so that a retried attempt never duplicates them."""
         staging = self.stage(df, table)
-        try:
-            retry(lambda: self.execute(self.dialect.insert_select(table, staging, df.columns)))
-        finally:
-            self.execute(self.dialect.drop_table(staging))
+        self.run_together([self.dialect.insert_select(table, staging, df.columns), self.dialect.drop_table(staging)])
 
     def replace(self, df: DataFrame, table: str, *, create_table_auto: bool = True) -> None:
-        """Replace a table's contents; with `create_table_auto` the table is recreated from `df`'s schema."""
+        """Replace a table's contents; with `create_table_auto` the table is recreated from `df`'s schema.
+
+        Rows are staged first, so the old contents stay until the new ones are complete.
+        """
         from tidewater.functions.encoding import binary_to_base64, nested_to_json
 
+        fields = df.schema.fields
         if self.serialize_nested:
             df = nested_to_json(df)
         if self.serialize_binary:
             df = binary_to_base64(df)
+        statements = [self.dialect.truncate_table(table)]
         if create_table_auto:
-            schema_name = table.split(".")[0] if "." in table else None
-            if schema_name:
-                self.execute(self.dialect.create_schema(schema_name))
-            self.execute(self.dialect.drop_table(table))
-            self.execute(self.dialect.create_table(table, df.schema))
-        else:
-            self.execute(self.dialect.truncate_table(table))
-        retry(lambda: self._write(df, table, "append"))
+            # Nested columns that became text keep the wide text type.
+            schema = StructType([a if is_nested(a.dataType) else b for a, b in zip(fields, df.schema.fields)])
+            df = df.toDF(*standardized_names(df.columns))
+            statements = [self.dialect.drop_table(table), self.dialect.create_table(table, schema)]
+            if "." in table:
+                self.execute(self.dialect.create_schema(table.split(".")[0]))
+        staging = self.dialect.staging_name(table)
+        retry(lambda: self._write(df, staging, "overwrite"))
+        self.run_together([*statements, self.dialect.insert_select(table, staging, df.columns), self.dialect.drop_table(staging)])
 
     def merge(self, net: DataFrame, table: str, keys: Sequence[str], *, schema: StructType | None = None) -> None:
-        """Stage net changes and apply them in one `MERGE`; the staging table is always dropped.
+        """Stage net changes and apply them in one `MERGE`, in one transaction with dropping the staging table.
 
         A missing target is created first from `schema` (or the changes' own columns).
         """
@@ -227,7 +276,4 @@ class JdbcTarget:
             exists = f"IF OBJECT_ID('{table.replace(chr(39), chr(39) * 2)}') IS NULL "
             self.execute(exists + self.dialect.create_table(table, schema))
         staging = self.stage(net, table)
-        try:
-            retry(lambda: self.execute(self.dialect.merge(table, staging, keys, net.columns)))
-        finally:
-            self.execute(self.dialect.drop_table(staging))
+        self.run_together([self.dialect.merge(table, staging, keys, net.columns), self.dialect.drop_table(staging)])

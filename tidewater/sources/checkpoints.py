@@ -66,11 +66,11 @@ def upsert_version_checkpoint(existing: DataFrame, updates: DataFrame) -> DataFr
 
     Updates with a null version change nothing. Each remaining update replaces
     version and run time in every existing row of its pair, or adds a row.
-    When a pair is updated twice, the later run wins.
+    When a pair is updated twice, the later run wins, and one without a run time loses.
     """
     live = updates.where(F.col("last_processed_version").isNotNull())
     latest = live.groupBy(*PAIR).agg(
-        F.max_by(F.struct("last_processed_version", "last_run_time"), F.col("last_run_time")).alias("u")
+        F.max(F.struct("last_run_time", "last_processed_version")).alias("u")
     )
     merged = existing.join(latest, PAIR, "left").select(
         "table_name",
@@ -132,7 +132,8 @@ class DatabaseCheckpointStore:
     """A checkpoint table kept in a target database (a JDBC or folder target).
 
     Updates are computed as a whole new table with the same set-based upserts
-    and written with the target's replace, keeping the table's own columns.
+    and written with the target's replace, keeping the table's own columns. The
+    few rows are gathered first, since replace may empty the table it was read from.
     """
 
     def __init__(self, target, table: str, schema: StructType = TIMESTAMP_CHECKPOINT_SCHEMA):
@@ -141,22 +142,22 @@ class DatabaseCheckpointStore:
         self.schema = schema
 
     def read(self) -> DataFrame:
-        try:
-            df = self.target.read(self.table)
-        except Exception:
-            df = None
-        if df is None:
+        if not self.target.exists(self.table):
             spark = SparkSession.getActiveSession()
             empty = spark.createDataFrame([], self.schema)
             self.target.replace(empty, self.table, create_table_auto=True)
             return empty
-        return _conform(df, self.schema)
+        return _conform(self.target.read(self.table), self.schema)
+
+    def _save(self, rows: DataFrame) -> None:
+        settled = rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
+        self.target.replace(settled, self.table, create_table_auto=False)
 
     def save_versions(self, updates: DataFrame) -> None:
-        self.target.replace(upsert_version_checkpoint(self.read(), updates), self.table, create_table_auto=False)
+        self._save(upsert_version_checkpoint(self.read(), updates))
 
     def save_times(self, updates: DataFrame) -> None:
-        self.target.replace(upsert_timestamp_checkpoint(self.read(), updates), self.table, create_table_auto=False)
+        self._save(upsert_timestamp_checkpoint(self.read(), updates))
 
 
 def version_update(spark: SparkSession, rows: list[tuple]) -> DataFrame:
