@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.sinks import files
@@ -181,3 +182,48 @@ def test_csv_keeps_line_breaks(spark, scratch):
     df = spark.createDataFrame([(1, "a\nb"), (2, "c\r\nd"), (3, "")], "id int, v string")
     files.export_single_file(df, f"{scratch}/lines.csv", "csv")
     assert sorted(map(tuple, files.read_export(spark, f"{scratch}/lines.csv", "csv", df.schema).collect())) == [(1, "a\nb"), (2, "c\r\nd"), (3, "")]
+
+
+def test_gzip_csv_reads_back(spark, scratch):
+    df = spark.range(0, 500, 1, 4).select("id", F.concat(F.lit("v,"), "id").alias("v"))
+    for name, rows in (("full", df), ("empty", df.where("id < 0"))):
+        out = files.export_single_file(rows, f"{scratch}/{name}.csv", "csv", options={"compression": "gzip"})
+        assert out.path == f"{scratch}/{name}.csv.gz"
+        back = files.read_export(spark, out.path, "csv", df.schema)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    with pytest.raises(files.ExportFormatError):
+        files.export_single_file(df, f"{scratch}/other.csv", "csv", options={"compression": "bzip2"})
+
+
+def test_reports_of_one_day_have_their_own_names():
+    import datetime as dt
+
+    from tidewater.plans.export import export_name
+
+    run = dt.datetime(2026, 6, 7, 9, 0, tzinfo=dt.timezone.utc)
+    row = {"source_table": "lake.silver.accounts", "suffix": None, "last_run_time": run, "file_name_style": "weekly_report",
+           "environment": "dev", "min_version": 5, "max_version": 8}
+    later = dict(row, min_version=9, max_version=9)
+    assert export_name(row, run) == "weekly_report_2026-06-07_to_2026-06-07_east_dev_v5_to_v8"
+    assert export_name(later, run) != export_name(row, run)
+
+
+def test_a_missing_prefix_fails_only_its_own_table(spark, scratch):
+    import datetime as dt
+
+    from tidewater.plans import export as ex
+    from tidewater.sources.checkpoints import CheckpointStore
+
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    feed = spark.createDataFrame([(1, "a;b", "insert", 1, t)], "id int, v string, _change_type string, _commit_version bigint, _commit_timestamp timestamp")
+    targets = spark.createDataFrame(
+        [("lake.s.bad", "csv", None, "default", None, None), ("lake.s.good", "csv", "out", "default", None, None)],
+        "source_table string, output_format string, prefix string, file_name_style string, suffix string, environment string")
+    history = spark.createDataFrame([("lake.s.bad", 1, t), ("lake.s.good", 1, t)], "table_name string, version bigint, timestamp timestamp")
+    store = CheckpointStore(spark, f"{scratch}/checkpoints")
+    outcomes = ex.export_all_tables(spark, targets, history, store, {"lake.s.bad": feed, "lake.s.good": feed}, scratch, run_time=t,
+                                    raise_on_failure=False, options={"lake.s.good": {"sep": ";"}})
+    found = {o.source_table: o for o in outcomes}
+    assert found["lake.s.bad"].status == "failed" and found["lake.s.good"].status == "exported"
+    with open(found["lake.s.good"].path.removeprefix("file:")) as f:
+        assert f.read() == 'id;v\n1;"a;b"\n'

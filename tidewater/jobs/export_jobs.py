@@ -191,12 +191,12 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_parquet(spark: SparkSession, root: str) -> DataFrame:
-    """Middle-range holdings changes written as one Parquet file and read back."""
+    """Middle-range holdings changes written in parallel as a Parquet folder and read back."""
     feed = lake(spark, root).table("holding_feed")
     batch = drop_change_metadata(_middle_batch(feed))
     work = work_dir(spark, "export_parquet")
-    path = f"{work}/exports/silver/holdings/holdings.parquet"
-    files.export_single_file(batch, path, "parquet")
+    path = f"{work}/exports/silver/holdings"
+    files.export_partitioned(batch, path, "parquet")
     return spark.read.parquet(path)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.timeutil import as_utc, utc_date
 from tidewater.operators import ranges
 from tidewater.operators.changes import COMMIT_VERSION, drop_change_metadata, drop_preimages, latest_changes
-from tidewater.sinks.files import default_file_name, export_format, export_single_file
+from tidewater.sinks.files import default_file_name, export_format, export_single_file, weekly_report_name
 from tidewater.sources.checkpoints import CheckpointStore, version_update
 from tidewater.sources.feed import changes_by_version
 
@@ -89,12 +89,14 @@ def run_export(
     keys: list[str] | None = None,
     keep_metadata: bool = False,
     destination: str = FILE_DESTINATION,
+    options: dict[str, str] | None = None,
 ) -> ExportOutcome:
     """Export one planned range to one file under `folder`, then advance the checkpoint.
 
     The checkpoint records the end of the planned range, not the top version
     seen in the data, so trailing commits without rows are not exported again.
     With `store=None` the run is a manual re-export that leaves checkpoints alone.
+    `options` go to the writer (CSV separator, quote and header, compression).
     """
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
     fmt = export_format(fmt)
@@ -104,10 +106,10 @@ def run_export(
     if net and not keep_metadata:
         keep_metadata = True
         batch = batch.drop("_commit_timestamp")
-    result = export_single_file(batch, path, fmt, keep_metadata=keep_metadata)
+    result = export_single_file(batch, path, fmt, options=options, keep_metadata=keep_metadata)
     if store is not None:
         store.save_versions(version_update(feed.sparkSession, [(source_table, destination, max_version, run_time)]))
-    return ExportOutcome(source_table, "exported", fmt, min_version, max_version, result.record_count, path)
+    return ExportOutcome(source_table, "exported", fmt, min_version, max_version, result.record_count, result.path)
 
 
 def incremental_export(
@@ -199,11 +201,13 @@ def export_all_tables(
     *,
     run_time: _dt.datetime | None = None,
     raise_on_failure: bool = True,
+    options: dict[str, dict[str, str]] | None = None,
 ) -> list[ExportOutcome]:
     """Run the incremental export for every configured table and report each outcome.
 
     Tables are planned together, then exported one after another; a failing
     table does not stop the others, and the run raises at the end when any failed.
+    `options` has writer options by source table.
     """
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
     plan = plan_table_exports(targets, history, store.read(), set(feeds)).collect()
@@ -213,12 +217,14 @@ def export_all_tables(
         if p["status"] != "exported":
             outcomes.append(base)
             continue
-        folder = f"{out_root.rstrip('/')}/{p['prefix'].strip('/')}/{table_short_name(p['source_table'])}"
         try:
+            if p["prefix"] is None:
+                raise ValueError(f"{p['source_table']} has no prefix to export under")
+            folder = f"{out_root.rstrip('/')}/{p['prefix'].strip('/')}/{table_short_name(p['source_table'])}"
             name = export_name(p, run_time)
             outcomes.append(run_export(feeds[p["source_table"]], p["source_table"], p["min_version"],
                                        p["max_version"], folder, store, fmt=p["format"], run_time=run_time,
-                                       file_name=name))
+                                       file_name=name, options=(options or {}).get(p["source_table"])))
         except Exception as err:
             base.status, base.error = "failed", str(err)
             outcomes.append(base)
@@ -232,14 +238,18 @@ REPORT_LABEL = "east"
 
 
 def export_name(p, run_time: _dt.datetime) -> str:
-    """File name of a planned export row, by its naming style; any naming problem falls back to the default."""
+    """File name of a planned export row, by its naming style; any naming problem falls back to the default.
+
+    Reports of further runs on one day cover the same dates, so their versions
+    are added to tell them apart.
+    """
     short = table_short_name(p["source_table"])
     try:
         if p["file_name_style"] == "weekly_report" and p["environment"] is not None:
-            run = p["last_run_time"]
+            run, end = p["last_run_time"], run_time.astimezone(_dt.timezone.utc).date()
             start = as_utc(run).date() if run is not None else _dt.date(run_time.year, 1, 1)
-            return (f"weekly_report_{start.isoformat()}_to_{run_time.astimezone(_dt.timezone.utc).date().isoformat()}"
-                    f"_{REPORT_LABEL}_{p['environment']}")
+            name = weekly_report_name(start, end, REPORT_LABEL, p["environment"])
+            return f"{name}_v{p['min_version']}_to_v{p['max_version']}" if start == end else name
     except (AttributeError, TypeError, ValueError):
         pass
     return default_file_name(short, run_time, p["suffix"])

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as _dt
+import gzip
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -139,7 +140,8 @@ def export_single_file(
 
     Feed columns are dropped unless `keep_metadata`. An empty batch still
     delivers a readable file: `[]` for JSON, a header line for CSV, and a
-    schema-only file for Parquet.
+    schema-only file for Parquet. CSV with `compression=gzip` gets `.gz` after
+    its name, by which readers know it; the result's path has the full name.
     """
     spark = df.sparkSession
     fmt = export_format(fmt)
@@ -156,10 +158,16 @@ def export_single_file(
             _join_parts(fs, f"{staging}/parts", merged, head=b"[\n", tail=b"\n]\n", trim_last=2, empty=b"[]")
         elif fmt == "csv":
             opts = dict(CSV_OPTIONS, **(options or {}))
+            codec = opts.get("compression", "none").lower()
+            if codec not in ("none", "uncompressed", "gzip"):
+                raise ExportFormatError(f"a single CSV file cannot be compressed with {codec!r}; use gzip")
             flat = flat_for_csv(data)
             part_opts = dict(opts, header="false")
             flat.write.options(**part_opts).csv(f"{staging}/parts")
             header = _csv_header(flat.columns, opts) if opts.get("header", "true").lower() == "true" else b""
+            if codec == "gzip":  # joined gzip streams read as one
+                header = gzip.compress(header)
+                path = path if path.endswith(".gz") else f"{path}.gz"
             _join_parts(fs, f"{staging}/parts", merged, head=header, empty=header)
         else:
             opts = {"compression": DEFAULT_COMPRESSION, **(options or {})}
@@ -181,7 +189,7 @@ def _join_parts(fs: FileSystem, folder: str, target: str, *, head: bytes = b"",
     parts = [(int(name.split("-")[1]), full) for name, full, is_dir, size in fs.list(folder)
              if not is_dir and name.startswith("part-") and size > 0]
     if not parts:
-        fs.write_text(target, empty.decode("utf-8"))
+        fs.concat_files([], target, head=empty)
         return
     fs.concat_files([p for _, p in sorted(parts)], target, head=head, tail=tail, trim_last=trim_last)
 
