@@ -8,7 +8,16 @@ import os
 import duckdb
 import pytest
 
-from tidewater.jobs import checkpoint_jobs, compare_jobs, encode_jobs, export_jobs, feed_jobs, monitor_jobs, sync_jobs
+from tidewater.jobs import (
+    checkpoint_jobs,
+    compare_jobs,
+    encode_jobs,
+    export_jobs,
+    feed_jobs,
+    history_jobs,
+    monitor_jobs,
+    sync_jobs,
+)
 from tidewater.testing import compare_with_sql, lake_tables
 
 PAIRS = [
@@ -67,6 +76,9 @@ PAIRS = [
     (sync_jobs.sync_holdings_target, sync_jobs.SYNC_HOLDINGS_TARGET_SQL),
     (sync_jobs.sync_to_file_target, sync_jobs.SYNC_TO_FILE_TARGET_SQL),
     (sync_jobs.jdbc_merge, sync_jobs.JDBC_MERGE_SQL),
+    (history_jobs.daily_balances, history_jobs.DAILY_BALANCES_SQL),
+    (history_jobs.holding_changes_with_account, history_jobs.HOLDING_CHANGES_WITH_ACCOUNT_SQL),
+    (history_jobs.find_lost_changes, history_jobs.FIND_LOST_CHANGES_SQL),
 ]
 
 
