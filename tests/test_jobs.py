@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import decimal
 import json
 import os
 
@@ -16,10 +18,13 @@ from tidewater.jobs import (
     feed_jobs,
     history_jobs,
     monitor_jobs,
+    report_jobs,
     sync_jobs,
 )
 from tidewater.testing import compare_with_sql, lake_tables
 
+EXACT = decimal.Context(prec=60)
+
 PAIRS = [
     (feed_jobs.latest_changes, feed_jobs.LATEST_CHANGES_SQL),
     (feed_jobs.latest_changes_composite, feed_jobs.LATEST_CHANGES_COMPOSITE_SQL),
@@ -55,6 +60,7 @@ PAIRS = [
     (checkpoint_jobs.read_checkpoints, checkpoint_jobs.READ_CHECKPOINTS_SQL),
     (checkpoint_jobs.upsert_timestamp_checkpoint, checkpoint_jobs.UPSERT_TIMESTAMP_CHECKPOINT_SQL),
     (export_jobs.incremental_export, export_jobs.INCREMENTAL_EXPORT_SQL),
+    (export_jobs.partner_csv_delivery, export_jobs.PARTNER_CSV_DELIVERY_SQL),
     (export_jobs.export_net_changes, export_jobs.EXPORT_NET_CHANGES_SQL),
     (export_jobs.export_version_range, export_jobs.EXPORT_VERSION_RANGE_SQL),
     (export_jobs.export_summary, export_jobs.EXPORT_SUMMARY_SQL),
@@ -96,6 +102,33 @@ def test_job_matches_expected_sql_on_dirty_tables(spark, data_dir, scratch, job,
     assert result["ok"], result
 
 
+@pytest.mark.parametrize("lake_name", ["sf0.01", "odd"])
+def test_positions_report_names_owners_and_decodes_amounts(spark, data_dir, scratch, lake_name):
+    root = os.path.join(data_dir, lake_name)
+    report = report_jobs.refresh_positions_report(spark, root)
+    result = compare_with_sql(report.drop("cost", "fee"), report_jobs.POSITION_OWNERS_SQL, root, scratch)
+    assert result["ok"], result
+    changes = feed_jobs.latest_changes_composite(spark, root).select("account_id", "asset_code", "cost_raw", "fee_b64")
+    for row in report.join(changes, ["account_id", "asset_code"]).select("cost", "cost_raw", "fee", "fee_b64").collect():
+        cost = None if row["cost_raw"] is None else int.from_bytes(row["cost_raw"], "big", signed=True)
+        fee = None if row["fee_b64"] is None else int.from_bytes(base64.b64decode(row["fee_b64"]), "big")
+        assert (None if row["cost"] is None else int(row["cost"].scaleb(4, EXACT))) == cost
+        assert (None if row["fee"] is None else int(row["fee"].scaleb(2, EXACT))) == fee
+
+
+def test_typed_csv_keeps_marks_line_breaks_and_blanks(spark, scratch):
+    from tidewater.sinks import files
+
+    # Made up for the test: text that CSV could mistake for its own marks.
+    texts = ["a;b", "it's", "''", "back\\", "\\'", "two\nlines", " blanks ", "", None, '"']
+    rows = spark.createDataFrame([(i, t, [t, "x"], {"k": t}, (t or "").encode()) for i, t in enumerate(texts)],
+                                 "n int, t string, l array<string>, m map<string,string>, b binary")
+    options = export_jobs.PARTNER_CSV
+    done = files.export_single_file(rows, f"{scratch}/texts.csv", "csv", options=options)
+    back = files.read_typed_csv(spark, done.path, rows.schema, options)
+    assert sorted(back.collect(), key=lambda r: r["n"]) == rows.orderBy("n").collect()
+
+
 def duck(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

@@ -47,6 +47,31 @@ def incremental_export(spark: SparkSession, root: str) -> DataFrame:
     return ex.exported_rows(feed, outcome.min_version, outcome.max_version)
 
 
+#: How a partner wants its CSV: no header, quotes doubled inside quoted text, times to the microsecond.
+PARTNER_CSV = {
+    "sep": ";",
+    "quote": "'",
+    "escape": "'",
+    "emptyValue": "''",
+    "header": "false",
+    "compression": "gzip",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def partner_csv_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Pending accounts changes as one gzip CSV file in a partner's own dialect, read back with its types."""
+    lk = lake(spark, root)
+    work = work_dir(spark, "partner_csv_delivery")
+    feed = lk.table("account_feed")
+    outcome = ex.incremental_export(feed, lk.table("table_history"), _store(spark, root, work), ACCOUNTS,
+                                    f"{work}/exports/partner/accounts", fmt="csv", options=PARTNER_CSV)
+    rows = drop_change_metadata(feed)
+    if outcome.status != "exported":
+        return rows.limit(0)
+    return files.read_typed_csv(spark, outcome.path, rows.schema, PARTNER_CSV)
+
+
 def export_net_changes(spark: SparkSession, root: str) -> DataFrame:
     """Export each account's last change in the pending range, keeping the change type."""
     lk = lake(spark, root)
@@ -369,3 +394,6 @@ FROM r
 NET_CHANGE_SUMMARY_SQL = EXPORT_NET_CHANGES_SQL.replace(
     "SELECT * EXCLUDE (rn, _commit_timestamp) FROM ranked", "SELECT _change_type AS change_type, count(*) AS keys FROM ranked"
 ) + " GROUP BY 1"
+
+# The file holds what the JSON export of the same range holds.
+PARTNER_CSV_DELIVERY_SQL = INCREMENTAL_EXPORT_SQL

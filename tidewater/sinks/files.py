@@ -19,12 +19,12 @@ import datetime as _dt
 import gzip
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 
 from tidewater.functions.compare import row_hash
-from tidewater.functions.encoding import JSON_OPTIONS, binary_to_base64, nested_to_json
+from tidewater.functions.encoding import JSON_OPTIONS, binary_to_base64, is_nested, nested_to_json
 from tidewater.operators.changes import COMMIT_VERSION, FEED_COLUMNS
 from tidewater.sinks.fs import FileSystem
 
@@ -271,6 +271,25 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema: StructType | N
     return reader.parquet(path)
 
 
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, options: dict[str, str] | None = None) -> DataFrame:
+    """Read a CSV export back into the types it was written from.
+
+    Arrays, maps and structs return from their JSON text, bytes from base64.
+    `options` are those the file was written with.
+    """
+    coded = {f.name for f in schema.fields if is_nested(f.dataType) or isinstance(f.dataType, BinaryType)}
+    flat = StructType([StructField(f.name, StringType() if f.name in coded else f.dataType) for f in schema.fields])
+    rows = read_export(spark, path, "csv", flat, options)
+
+    def restored(name: str, dt: DataType) -> Column:
+        c = F.col(f"`{name}`")
+        if name not in coded:
+            return c
+        return (F.unbase64(c) if isinstance(dt, BinaryType) else F.from_json(c, dt, JSON_OPTIONS)).alias(name)
+
+    return rows.select(*[restored(f.name, f.dataType) for f in schema.fields])
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file with their numbers from 1, in file order."""
     from tidewater.operators.sequence import with_sequence
