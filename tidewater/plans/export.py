@@ -163,7 +163,7 @@ def plan_table_exports(targets: DataFrame, history: DataFrame, checkpoints: Data
     `up_to_date` (saved version at or past the latest), `no_feed`, else
     `exported` (to be exported).
     """
-    fmt = F.lower(F.trim(F.col("output_format")))
+    fmt = F.lower("output_format")
     fmt = F.when(F.col("output_format").isNull(), F.lit("parquet")).when(fmt.isin("json", "csv", "parquet"), fmt)
     h = history.groupBy(F.col("table_name").alias("source_table")).agg(
         F.min("version").alias("h_min"), F.max("version").alias("h_max")

@@ -61,7 +61,7 @@ def export_format(fmt: str | None) -> str:
     """Normalized format name: case ignored, None meaning Parquet."""
     if fmt is None:
         return DEFAULT_FORMAT
-    f = fmt.strip().lower()
+    f = fmt.lower()
     if f not in FORMATS:
         raise ExportFormatError(f"unsupported export format {fmt!r}; use one of {', '.join(FORMATS)}")
     return f
