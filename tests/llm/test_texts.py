@@ -76,6 +76,22 @@ def test_page_text(spark):
     assert got == [(1, "u", want, len(want)), (2, None, "", 0), (3, "u", "", 0), (3, "u", "", 0)]
 
 
+STORY = "<p>The council met again on Monday and agreed to repair the bridge before winter comes to the valley.</p>" * 3
+READERS = '<div id="comments"><ol><li><article><p>I have read all of this and I do not agree with any of it at all.</p></article></li></ol></div>'
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="content-sidebar-wrap"><main>{}</main></div>',
+    '<div class="content-sidebar-wrap"><div>{}</div></div>',
+    '<form id="page"><article>{}</article></form>',
+    "<form><div>{}</div></form>",
+    '<div style="overflow:hidden" title="class=menu"><div>{}</div></div>',
+])
+def test_elements_around_an_article_do_not_hide_it(around):
+    page = "<nav><a href='/'>Home</a></nav>" + around.format(STORY + READERS) + "<form><label>Search this site</label></form>"
+    assert html_text.main_text(page).split("\n") == re.findall("<p>(.*?)</p>", STORY)
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     chance = np.random.default_rng(1)
     for _ in range(60):

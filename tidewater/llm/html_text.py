@@ -41,7 +41,13 @@ NAMES = frozenset(
     toolbar widget widgets""".split()
 )
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
-MARKED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+#: One attribute and its value; a value is read whole, so nothing inside it passes for a name.
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+#: How sure it is that a part is boilerplate: it may wrap the page, holds no article text, or holds articles that are comments or teasers.
+WRAPS, PLAIN, FIRM = 1, 2, 3
+#: Names of parts whose article elements are comments or teasers, and words in the names of elements around a page's content.
+COMPANION = re.compile(r"(?:comments?|disqus|related|replies|reply|respond)(?![a-z]).*|sidebar|widget", re.DOTALL)
+AROUND = frozenset("wrap wrapper container layout has with no without".split())
 #: Cost of the wrong label for a block in a boilerplate part, and in an article.
 PART, ARTICLE = 12.0, 4.0
 #: Cost of a change of label between neighbours, and between siblings.
@@ -58,22 +64,30 @@ class Block:
     article: bool  # within an article element
 
 
-def _is_part(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in BOILERPLATE or (tag == "header" and not in_article):
-        return True
-    for name, value in MARKED.findall(attributes) if attributes else ():
+def _mark(tag: str, attributes: str, in_article: bool) -> int:
+    """How an element is marked as boilerplate, 0 if it is not."""
+    if tag in ("html", "body"):
+        return 0
+    if tag in ("nav", "aside", "footer"):
+        return FIRM
+    mark = WRAPS if tag == "form" else PLAIN if tag in BOILERPLATE or (tag == "header" and not in_article) else 0
+    for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in ROLES):
-            return True
-        if name in ("class", "id") and tag not in ("html", "body", "article", "main") and not NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            mark = max(mark, PLAIN)
+        if name in ("class", "id") and tag not in ("article", "main"):
+            for own in value.split():
+                words = re.split(r"[^a-z]+", own)
+                if not NAMES.isdisjoint(words):
+                    mark = max(mark, FIRM if COMPANION.fullmatch(own) else PLAIN if AROUND.isdisjoint(words) else WRAPS)
+    return mark
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's runs of text between block elements, in page order."""
     blocks: list[Block] = []
-    stack = [("", 0, False, False)]  # tag, number, within a part, within an article
+    wraps: list[tuple[int, ...]] = []  # for each block, the elements around it that may wrap the page
+    stack: list[tuple[str, int, int, bool, tuple[int, ...]]] = [("", 0, 0, False, ())]  # tag, number, mark, within an article, wraps
     number = at = linked = links = 0
     pieces: list[str] = []
 
@@ -83,7 +97,8 @@ def page_blocks(page: str) -> list[Block]:
         if text:
             inner = next(x for x in reversed(stack) if x[0] not in INLINE)
             outer = next((x for x in reversed(stack) if x[0] not in INLINE and x is not inner), inner)
-            blocks.append(Block(text, inner[0], outer[1], min(1.0, linked / len(text)), stack[-1][2], stack[-1][3]))
+            blocks.append(Block(text, inner[0], outer[1], min(1.0, linked / len(text)), stack[-1][2] > 0, stack[-1][3]))
+            wraps.append(stack[-1][4])
         pieces.clear()
         linked = 0
 
@@ -114,10 +129,22 @@ def page_blocks(page: str) -> list[Block]:
                 del stack[depth:]
         links = 1 if tag == "a" else links
         number += 1
-        _, _, part, article = stack[-1]
-        stack.append((tag, number, part or _is_part(tag, found[4], article), article or tag in ("article", "main")))
+        _, _, mark, article, around = stack[-1]
+        if tag == "main" or (tag == "article" and mark < FIRM):  # what is marked around an article says nothing about it
+            mark, around = 0, ()
+        own = _mark(tag, found[4], article)
+        if own == WRAPS:
+            own, around = 0, (*around, number)
+        stack.append((tag, number, max(mark, own), article or tag in ("article", "main"), around))
     pieces.append(page[at:])
     flush()
+    # An element with more than half of the page's own text wraps the page; with less it is a part of it.
+    held: dict[int, float] = defaultdict(float)
+    for block, around in zip(blocks, wraps, strict=True):
+        for element in () if block.part else (0, *around):
+            held[element] += len(block.text) * (1 - block.linked)
+    for block, around in zip(blocks, wraps, strict=True):
+        block.part = block.part or any(2 * held[element] <= held[0] for element in around)
     return blocks
 
 
