@@ -92,6 +92,13 @@ def test_elements_around_an_article_do_not_hide_it(around):
     assert html_text.main_text(page).split("\n") == re.findall("<p>(.*?)</p>", STORY)
 
 
+def test_linked_sources_of_an_article_stay():
+    sources = [f"Report {i} of the council on bridges" for i in range(5)] + ["Almanac"]
+    menu = "<div><ul>" + "<li><a href='/'>All about our town</a></li>" * 5 + "</ul></div>"
+    page = menu + f"<article>{STORY}<ul>" + "".join(f"<li><a href='/r'>{s}</a></li>" for s in sources) + f"</ul><div class='related'>{menu}</div></article>"
+    assert html_text.main_text(page).split("\n") == re.findall("<p>(.*?)</p>", STORY) + sources
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     chance = np.random.default_rng(1)
     for _ in range(60):

@@ -50,6 +50,8 @@ COMPANION = re.compile(r"(?:comments?|disqus|related|replies|reply|respond)(?![a
 AROUND = frozenset("wrap wrapper container layout has with no without".split())
 #: Cost of the wrong label for a block in a boilerplate part, and in an article.
 PART, ARTICLE = 12.0, 4.0
+#: Cost of links: elsewhere they make a menu, but in an article they are its sources.
+LINKED, LINKED_WITHIN = 6.0, 2.0
 #: Cost of a change of label between neighbours, and between siblings.
 NEXT, SIBLING = 0.6, 0.6
 
@@ -151,7 +153,7 @@ def page_blocks(page: str) -> list[Block]:
 def content_leaning(block: Block) -> float:
     """How much dearer the label boilerplate is than the label content."""
     words = block.text.count(" ") + 1
-    score = min(3.0, math.log2(words + 1) - 2) - 6 * block.linked
+    score = min(3.0, math.log2(words + 1) - 2) - (LINKED_WITHIN if block.article and not block.part else LINKED) * block.linked
     score += {"p": 1.0, "blockquote": 1.0, "pre": 1.0, "h1": 1.5, "h2": 1.0, "h3": 1.0, "li": -0.5}.get(block.tag, 0.0)
     return score + ARTICLE * block.article - (PART + ARTICLE) * block.part
 
