@@ -11,7 +11,7 @@ import pytest
 
 from tidewater.llm import chat, html_text, packing, personal_data, quality, token_counts
 
-TEXTS = [None, "", "  ", "Plain words, and more words!", "É à ß 漢字 😀 <s> [PAD]", "a\tb\n\nc 12,5 it's", "long text " * 3000]
+TEXTS = [None, "", "  ", "Plain words, and more words!", "É à ß 漢字 😀 <s> [PAD]", "a\tb\n\nc 12,5 it's", "long text " * 3000, "\u0130stanbul istanbul D\u0130YARBAKIR,"]
 
 
 def test_packing_keeps_every_token_once(spark):

@@ -51,7 +51,8 @@ class WordEncoder:
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where each word's begin."""
-        lower = pc.utf8_lower(words).dictionary_encode()
+        # Capital I with dot becomes two characters, as in the tokenizer; Arrow alone would drop the dot and make the word plain.
+        lower = pc.utf8_lower(pc.replace_substring(words, "\u0130", "i\u0307")).dictionary_encode()
         parts = pc.extract_regex(lower.dictionary, PLAIN_WORD)
         simple = parts.is_valid()
         ids: list[list[int]] = [[]] * len(lower.dictionary)
