@@ -194,3 +194,18 @@ def test_a_long_dialogue_comes_in_parts(spark):
         own = sorted((v for v in views if v.speaker == speaker), key=lambda v: v.part)
         assert all(v.n_turns <= 64 for v in own)
         assert [m.content for v in own for m in v.messages] == [str(i) for i in range(300)]
+
+
+def test_later_parts_of_a_dialogue_begin_with_what_came_before(spark):
+    # A dialogue made up for the test; its numbers leave a gap of several parts.
+    turns = [(None, 0, "system", "Be kind.")] + [(None, i + 500 * (i > 99), f"p{i % 2}", f"say {i}") for i in range(1, 140)]
+    views = chat.speaker_views(spark.createDataFrame(turns, "conv_id string, turn int, role string, text string"), context_turns=5).collect()
+    assert sum(v.n_turns for v in views) == 2 * 140
+    for speaker in ("p0", "p1"):
+        first, *later = sorted((v for v in views if v.speaker == speaker), key=lambda v: v.part)
+        assert first.context == [] and len(later) > 1
+        for view in later:
+            start = int(view.messages[0].content.split()[1])
+            assert [m.content for m in view.context] == ["Be kind."] + [f"say {i}" for i in range(start - 5, start)]
+            assert view.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") and not any(m.learned for m in view.context)
+            assert [view.text[s.start : s.stop] for s in view.learned] == [m.content + "<|im_end|>" for m in view.messages if m.name == speaker]
