@@ -89,6 +89,11 @@ def test_similar_texts_match_all_pairs(spark, monkeypatch):
         assert {r.doc_id for r in kept} == set(least.values())
 
 
+def test_similar_texts_of_very_different_sizes(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(n))) for i, n in enumerate((32, 80))], "doc_id long, text string")
+    assert {r.component_id for r in ngram_join.similar_texts(docs, width=1, percent=40).collect()} == {0}
+
+
 def test_close_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE", 16)
     chance = np.random.default_rng(3)

@@ -139,12 +139,15 @@ def _near(percent: int):
             widths, pairs = np.fromiter(map(len, bits), np.int64, len(bits)), [np.zeros((0, 2), np.int64)]
             for width in np.unique(widths):
                 own = np.flatnonzero(widths == width)
-                above = np.flatnonzero((widths == 2 * width) & (n * percent <= 100 * n[own].max()))
+                above = np.flatnonzero((widths > width) & (n * percent <= 100 * n[own].max()))
                 if len(own) + len(above) < 2:
                     continue
                 rows = np.frombuffer(b"".join(bits[k] for k in own), np.uint64).reshape(len(own), -1)
-                halves = np.frombuffer(b"".join(bits[k] for k in above), np.uint64).reshape(len(above), 2, rows.shape[1])
-                found = candidate_pairs(np.concatenate([rows, halves[:, 0] | halves[:, 1]]), n[np.concatenate([own, above])], percent)
+                above, folded = above[np.argsort(widths[above], kind="stable")], [rows]
+                for wide in np.unique(widths[above]):
+                    parts = np.frombuffer(b"".join(bits[k] for k in above if widths[k] == wide), np.uint64)
+                    folded.append(np.bitwise_or.reduce(parts.reshape(-1, wide // width, rows.shape[1]), axis=1))
+                found = candidate_pairs(np.concatenate(folded), n[np.concatenate([own, above])], percent)
                 pairs.append(np.concatenate([own, above])[found[(found < len(own)).any(axis=1)]])
             found = np.concatenate(pairs)
             least, at = smallest_reached(len(n), found), np.unique(found)
