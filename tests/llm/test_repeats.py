@@ -38,7 +38,7 @@ def texts_with_repeats(seed, length):
     return [*texts, *edited, *texts[:5], None, "", "a" * (length - 1), "a" * length, "b" * (3 * length), "abc" * length, passages[0] * 3]
 
 
-@pytest.mark.parametrize("length", [24, 200])
+@pytest.mark.parametrize("length", [40, 200])
 @pytest.mark.parametrize("shard", [1 << 20, 700])
 def test_removed_passages_equal_brute_force(spark, monkeypatch, length, shard):
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard)  # small ones: anchors that fill several shards

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import groups, id_key, id_value, stored, text_key
 from tidewater.llm.words import mix, slices
 
-#: Bytes of the strings that anchors are chosen from; a power of two.
-ANCHOR = 16
+#: Bytes of the strings that anchors are chosen from; a power of two, at most the length of a passage.
+ANCHOR = 32
 #: Bytes of segments that one suffix array holds, about.
 SHARD_BYTES = 1 << 20
 
