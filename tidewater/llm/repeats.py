@@ -248,7 +248,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     across = across.mapInArrow(_merged_shards(length), "anchor long, print long, start int, stop int")
     whole = kinds.filter("copies > 1").select(*segment, F.lit(0).alias("start"), F.col("first.size").cast("int").alias("stop"))
     spans = whole.unionByName(compared.filter("bucket IS NULL").select(*segment, "start", "stop")).unionByName(across)
-    spans = spans.groupBy(*segment).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = stored(spans.groupBy(*segment).agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "spans")
 
     moved = F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["stop"] + F.col("start")).alias("stop")))
     cuts = placed.join(spans, segment).select(*node, moved.alias("spans")).groupBy(*node).agg(F.flatten(F.collect_list("spans")).alias("spans"))
