@@ -26,7 +26,9 @@ from tidewater.operators.sequence import with_sequence
 #: Characters that end a piece of text; no phrase crosses them.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 #: Different phrases that a quotient's merged run holds on average, at most.
-RUN = 1 << 16
+RUN = 1 << 21
+#: Bits of a quotient, at least; more only where runs would exceed `RUN`.
+QUOTIENT_BITS = 11
 #: Bits of the fixed-size map that tells which word pairs may be frequent.
 PAIR_BITS = 26
 
@@ -164,7 +166,7 @@ def _merged(bits: int, quotient_bits: int, least: int):
         at, remainders, counts, size, before = None, [], [], 0, None
         for batch in batches:
             for quotient, data, n in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                if quotient != at or size > 16 * RUN:
+                if quotient != at or size > RUN:
                     if remainders:
                         before = summed(at, remainders, counts, before)
                     if quotient != at and before:
@@ -183,7 +185,7 @@ def _merged(bits: int, quotient_bits: int, least: int):
 def _count(numbers: DataFrame, lengths: tuple[int, ...], words: int, vocabulary: int, least: int, pairs: np.ndarray | None = None) -> DataFrame:
     """Phrases of these lengths with at least `least` occurrences, as lists of word numbers."""
     bits = max(1, int(vocabulary).bit_length())
-    quotient_bits = min(2 * bits, 31, max(0, (words * len(lengths) // RUN).bit_length()))
+    quotient_bits = min(2 * bits, 31, max(QUOTIENT_BITS, (words * len(lengths) // RUN).bit_length()))
     runs = numbers.mapInArrow(_filters(lengths, bits, quotient_bits, pairs), "quotient long, remainders binary, counts binary")
     runs = runs.repartition("quotient").sortWithinPartitions("quotient")
     found = runs.mapInArrow(_merged(bits, quotient_bits, least), "w1 long, w2 long, w3 long, w4 long, a long")
