@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
+from tidewater.jobs import checkpoint_jobs
 from tidewater.operators import ranges
+from tidewater.sinks.tables import ConflictError, VersionedTable
 from tidewater.sources import checkpoints as ck
+from tidewater.testing import compare_with_sql
 
 UTC = dt.timezone.utc
 T = dt.datetime(2026, 3, 1, tzinfo=UTC)
@@ -213,3 +219,45 @@ def test_commits_from_before_the_period_go_out_with_the_first_run(spark):
     got = plan_group_runs(spark, targets, history, checkpoint(spark, False), counts, start, end).collect()
     assert sorted((r["run_time"].astimezone(UTC), r["min_version"], r["rows"]) for r in got) == [
         (dt.datetime(2026, 1, 1, 3, tzinfo=UTC), 1, 5), (dt.datetime(2026, 1, 2, 3, 0, 30, tzinfo=UTC), 2, 0)]
+
+
+def test_a_save_between_reading_and_writing_is_kept(spark, scratch):
+    store = ck.CheckpointStore(spark, f"{scratch}/ckpt")
+    table, calls = VersionedTable(spark, store.path), []
+
+    def late(current):
+        calls.append(current)
+        if len(calls) == 1:  # another job saves while this one has read but not written
+            store.save_versions(ck.version_update(spark, [("fast", "s3", 1, None)]))
+        existing = store.read() if current is None else current
+        return ck.upsert_version_checkpoint(existing, ck.version_update(spark, [("slow", "s3", 2, None)]))
+
+    table.update(late)
+    assert len(calls) == 2
+    assert {(r.table_name, r.last_processed_version) for r in store.read().collect()} == {("fast", 1), ("slow", 2)}
+
+
+def test_many_saves_at_once_are_all_kept(spark, scratch):
+    store = ck.CheckpointStore(spark, f"{scratch}/ckpt")
+    with ThreadPoolExecutor(6) as jobs:
+        list(jobs.map(lambda i: store.save_versions(ck.version_update(spark, [(f"t{i}", "s3", i, None)])), range(12)))
+    assert {(r.table_name, r.last_processed_version) for r in store.read().collect()} == {(f"t{i}", i) for i in range(12)}
+
+
+def test_an_update_that_never_wins_raises(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/busy")
+    rows = spark.range(1)
+
+    def outrun(current):
+        table.write(rows)
+        return rows
+
+    with pytest.raises(ConflictError):
+        table.update(outrun, attempts=2)
+    assert table.read().count() == 1
+
+
+def test_concurrent_saves_of_all_exports_equal_sql(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    result = compare_with_sql(checkpoint_jobs.save_checkpoints_concurrently(spark, root), checkpoint_jobs.SAVE_CHECKPOINTS_CONCURRENTLY_SQL, root, scratch)
+    assert result["ok"] and result["want"], result

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -12,6 +14,10 @@ from tidewater.operators import ranges
 from tidewater.operators.changes import COMMIT_VERSION, drop_preimages
 from tidewater.sinks.jdbc import write_partitions
 from tidewater.sources import checkpoints as ck
+from tidewater.sources.lake import work_dir
+
+#: When the exports of `save_checkpoints_concurrently` finish.
+YEAR_END = "2026-12-31T23:59:59Z"
 
 
 def version_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -73,6 +79,22 @@ def export_lag(spark: SparkSession, root: str) -> DataFrame:
                              FILE_DESTINATION)
 
 
+def save_checkpoints_concurrently(spark: SparkSession, root: str) -> DataFrame:
+    """The export checkpoints after every configured table's export, all done at once, saved its own."""
+    lk = lake(spark, root)
+    store = ck.CheckpointStore(spark, f"{work_dir(spark, 'save_checkpoints')}/export_status", seed=lk.path("export_status"))
+    finished = ranges.version_bounds(lk.table("export_targets"), lk.table("table_history")).where("max_version IS NOT NULL")
+    done = parse_utc(F.lit(YEAR_END)).alias("last_run_time")
+
+    def save(export) -> None:
+        own = ck.version_update(spark, [(export["source_table"], FILE_DESTINATION, export["max_version"], None)])
+        store.save_versions(own.select(*ck.PAIR, "last_processed_version", done), forward_only=True)
+
+    with ThreadPoolExecutor(4) as exports:
+        list(exports.map(save, finished.collect()))  # one row per configured table; a save that failed raises here
+    return store.read()
+
+
 def size_for_write(spark: SparkSession, root: str) -> DataFrame:
     """Writer count a database load of each of three tables would use, from its row count."""
     lk = lake(spark, root)
@@ -153,3 +175,15 @@ SELECT t.source_table, c.saved_version, max(h.version) AS latest_version,
 FROM export_targets t LEFT JOIN c ON c.table_name = t.source_table LEFT JOIN h ON h.table_name = t.source_table
 GROUP BY t.source_table, c.saved_version, c.last_run_time
 """
+
+SAVE_CHECKPOINTS_CONCURRENTLY_SQL = """
+WITH done AS (SELECT source_table AS t, max(version) AS v FROM export_targets JOIN table_history ON table_name = source_table GROUP BY 1),
+saved AS (SELECT table_name AS t, max(last_processed_version) AS v, count(*) AS n FROM export_status WHERE destination_type = 's3' GROUP BY 1),
+news AS (SELECT d.t, d.v, s.n FROM done d LEFT JOIN saved s USING (t) WHERE s.v IS NULL OR s.v < d.v)
+SELECT table_name,
+       CASE WHEN news.t IS NULL THEN last_run_time ELSE TIMESTAMPTZ '2026-12-31 23:59:59+00' END AS last_run_time,
+       CASE WHEN news.t IS NULL THEN last_processed_version ELSE news.v END AS last_processed_version, destination_type
+FROM export_status LEFT JOIN news ON news.t = table_name AND destination_type = 's3'
+UNION ALL
+SELECT t, TIMESTAMPTZ '2026-12-31 23:59:59+00', v, 's3' FROM news WHERE n IS NULL
+"""

@@ -6,6 +6,9 @@ metadata files; table data is always read and written by Spark tasks.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -93,6 +96,34 @@ class FileSystem:
         finally:
             out.close()
 
+    def create_once(self, path: str, text: str) -> bool:
+        """Create a file with its whole text, or return False if there is one of that name already.
+
+        Of several callers exactly one succeeds. This rests on the store's own
+        atomic step: a hard link on local disks, elsewhere a rename that refuses
+        to overwrite, which HDFS and stores with real folders keep atomic.
+        """
+        fs, target = self._fs(path), self._path(path)
+        fs.mkdirs(target.getParent())
+        draft = f"{path}.{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        try:
+            if self._checksummed(fs):
+                disk = fs.getRawFileSystem()
+                own, wanted = (disk.pathToFile(self._path(p)).toPath() for p in (draft, path))
+                self._jvm.java.nio.file.Files.createLink(wanted, own)
+            else:
+                context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), self._conf)
+                context.rename(self._path(draft), target, self.spark.sparkContext._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 0))
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                return False
+            raise
+        finally:
+            if self.exists(draft):
+                self.delete(draft)
+        return True
+
     def read_text(self, path: str) -> str:
         stream = self._fs(path).open(self._path(path))
         try:

@@ -1,24 +1,30 @@
-"""Parquet tables that are replaced whole, safely, while readers keep reading.
-
-Parquet files cannot be rewritten in place while a job reads them, and a
-rename is not atomic on object stores. A `VersionedTable` therefore writes
-every new content into a fresh `v=<sequence>` sub-folder and marks it done
-with a `_COMMITTED` file only after Spark has finished writing. Readers take
-the newest committed version, so they never see a half-written table, and a
-failed write leaves the previous version as it was. Old versions are kept
-for readers still using them; removing them is left to retention jobs.
+"""Parquet tables that are replaced whole, safely, while readers keep reading and other writers write.
+
+Parquet files cannot be rewritten in place while a job reads them. A
+`VersionedTable` writes every new content into a fresh folder and then claims
+the next version number for it: a small file `_versions/<number>` that names
+the folder and can be created only once. Readers take the highest number, so
+they never see a half-written table. Of writers that claim one number at the
+same time exactly one gets it; the others build on its version and try again,
+so no update is lost. Old versions are kept for readers still using them;
+removing them is left to retention jobs.
 """
 
 from __future__ import annotations
 
+import random
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewater.sinks.fs import FileSystem
 
-_MARKER = "_COMMITTED"
+
+class ConflictError(RuntimeError):
+    """Other writers kept changing a table while an update to it was tried."""
 
 
 class VersionedTable:
@@ -29,40 +35,44 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.fs = FileSystem(spark)
 
-    def _versions(self) -> list[tuple[int, str]]:
-        out = []
-        for name, full, is_dir, _ in self.fs.list(self.path):
-            if is_dir and name.startswith("v=") and self.fs.exists(f"{full}/{_MARKER}"):
-                seq = int(name[2:].split("-")[0])
-                out.append((seq, full))
-        return sorted(out)
+    def _latest(self) -> tuple[int, str | None]:
+        """Number and folder of the newest version, 0 and None when there is none."""
+        claims = self.fs.list(f"{self.path}/_versions")
+        numbers = [(int(name), full) for name, full, _, _ in claims if name.isdigit()]
+        if not numbers:
+            return 0, None
+        number, claim = max(numbers)
+        return number, f"{self.path}/{self.fs.read_text(claim)}"
+
+    def _claim(self, number: int, folder: str) -> bool:
+        return self.fs.create_once(f"{self.path}/_versions/{number:012d}", folder.rsplit("/", 1)[-1])
 
     def current(self) -> str | None:
-        """Folder of the newest committed version, or None when there is none."""
-        versions = self._versions()
-        return versions[-1][1] if versions else None
+        """Folder of the newest version, or None when there is none."""
+        return self._latest()[1]
 
     def exists(self) -> bool:
         return self.current() is not None
 
-    def read(self, schema: StructType | None = None) -> DataFrame | None:
-        folder = self.current()
+    def _read(self, folder: str | None, schema: StructType | None = None) -> DataFrame | None:
         if folder is None:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(folder)
 
+    def read(self, schema: StructType | None = None) -> DataFrame | None:
+        return self._read(self.current(), schema)
+
     def stage(self, df: DataFrame) -> str:
-        """Write `df` as the next version without publishing it; returns its folder."""
-        versions = self._versions()
-        seq = versions[-1][0] + 1 if versions else 1
-        folder = f"{self.path}/v={seq:012d}-{uuid.uuid4().hex[:8]}"
+        """Write `df` as a version without publishing it; returns its folder."""
+        folder = f"{self.path}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
     def publish(self, folder: str) -> None:
-        """Make a staged version the current one."""
-        self.fs.write_text(f"{folder}/{_MARKER}", "")
+        """Make a staged version the current one, whatever is current now."""
+        while not self._claim(self._latest()[0] + 1, folder):
+            pass
 
     def write(self, df: DataFrame) -> str:
         """Replace the table's contents with `df`; readers switch only once it is complete."""
@@ -70,6 +80,25 @@ class VersionedTable:
         self.publish(folder)
         return folder
 
+    def update(self, change: Callable[[DataFrame | None], DataFrame | None], attempts: int = 100) -> None:
+        """Replace the contents with what `change` makes of them, without losing what others write meanwhile.
+
+        `change` gets the current rows, or None for a table without a version,
+        and returns the new rows, or None to leave the table as it is. When
+        another writer was faster, it is called again with that writer's rows.
+        """
+        for attempt in range(attempts):
+            number, folder = self._latest()
+            changed = change(self._read(folder))
+            if changed is None:
+                return
+            staged = self.stage(changed)
+            if self._claim(number + 1, staged):
+                return
+            self.fs.delete(staged)
+            time.sleep(random.uniform(0, min(1.0, 0.05 * (attempt + 1))))
+        raise ConflictError(f"{self.path} changed during each of {attempts} attempts to update it")
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """Read a versioned table or a plain Parquet path; None when neither exists."""

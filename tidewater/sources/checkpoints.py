@@ -9,6 +9,8 @@ checkpointed in one write.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -96,6 +98,13 @@ def upsert_timestamp_checkpoint(existing: DataFrame, updates: DataFrame) -> Data
     return _conform(kept.unionByName(latest.select(*kept.columns)), TIMESTAMP_CHECKPOINT_SCHEMA)
 
 
+def pending_updates(existing: DataFrame, updates: DataFrame) -> DataFrame:
+    """The version updates whose pair has neither their version nor a higher one yet."""
+    saved = existing.groupBy(*PAIR).agg(F.max("last_processed_version").alias("saved"))
+    ahead = F.coalesce(F.col("saved") >= F.col("last_processed_version"), F.lit(False))
+    return updates.join(saved, PAIR, "left").where(~ahead).drop("saved")
+
+
 class CheckpointStore:
     """A checkpoint table at a path, read and replaced as a whole.
 
@@ -110,22 +119,38 @@ class CheckpointStore:
         self.schema = schema
         self.seed = seed
 
+    def _seeded(self) -> DataFrame | None:
+        seeded = None if self.seed is None else read_table(self.spark, self.seed)
+        return None if seeded is None else _conform(seeded, self.schema)
+
     def read(self) -> DataFrame:
-        if self.seed is not None and not VersionedTable(self.spark, self.path).exists():
-            seeded = read_table(self.spark, self.seed)
-            if seeded is not None:
-                return _conform(seeded, self.schema)
-        return read_checkpoints(self.spark, self.path, self.schema)
+        seeded = None if VersionedTable(self.spark, self.path).exists() else self._seeded()
+        return read_checkpoints(self.spark, self.path, self.schema) if seeded is None else seeded
 
-    def save_versions(self, updates: DataFrame) -> None:
-        """Record finished exports; the new table is complete before readers see it."""
-        new = upsert_version_checkpoint(self.read(), updates)
-        VersionedTable(self.spark, self.path).write(new)
+    def _save(self, upsert: Callable[[DataFrame], DataFrame | None]) -> None:
+        def change(current: DataFrame | None) -> DataFrame | None:
+            existing = self._seeded() if current is None else _conform(current, self.schema)
+            changed = upsert(self.spark.createDataFrame([], self.schema) if existing is None else existing)
+            return None if changed is None else changed.coalesce(1)
+
+        VersionedTable(self.spark, self.path).update(change)
+
+    def save_versions(self, updates: DataFrame, *, forward_only: bool = False) -> None:
+        """Record finished exports; the new table is complete before readers see it.
+
+        Jobs can save at the same time: each builds on what the others saved.
+        With `forward_only`, a pair that has the new version or a higher one
+        already stays as it is.
+        """
+        def upsert(existing: DataFrame) -> DataFrame | None:
+            news = pending_updates(existing, updates) if forward_only else updates
+            return None if forward_only and news.isEmpty() else upsert_version_checkpoint(existing, news)
+
+        self._save(upsert)
 
     def save_times(self, updates: DataFrame) -> None:
         """Record finished syncs by commit time."""
-        new = upsert_timestamp_checkpoint(self.read(), updates)
-        VersionedTable(self.spark, self.path).write(new)
+        self._save(lambda existing: upsert_timestamp_checkpoint(existing, updates))
 
 
 class DatabaseCheckpointStore:
