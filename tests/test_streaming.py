@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from tidewater.operators import changes as ch
+from tidewater.sinks.tables import BucketedTable
 from tidewater.streaming import changes as st
 
 UTC = dt.timezone.utc
@@ -64,3 +66,16 @@ def test_export_has_each_row_once(spark, scratch):
     back = spark.read.parquet(f"{scratch}/out")
     assert back.columns == ["id", "v"] and back.count() == 7
     assert back.where(F.col("v") == "late").count() == 1
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/target", ["id"], buckets=8)
+    table.write(spark.range(200).selectExpr("id", "'old' AS note"))
+    before = table.log.latest()[1]
+    touched = spark.createDataFrame([(7, "new")], "id bigint, note string")
+    table.update(touched, lambda rows: rows.where("id <> 7").unionByName(touched))
+    folders = [json.loads(text)["folders"] for text in (before, table.log.latest()[1])]
+    assert sum(folders[0][b] != folders[1][b] for b in folders[0]) == 1
+    assert {r.id: r.note for r in table.read().collect()} == {i: "new" if i == 7 else "old" for i in range(200)}
+    table.update(table.read(), lambda rows: rows.limit(0))
+    assert table.read().count() == 0 and table.read().columns == ["id", "note"]

@@ -21,7 +21,8 @@ its final result does not depend on that:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ from tidewater.operators.changes import (
     non_null_keys,
     pick_order,
 )
-from tidewater.sinks.tables import VersionedTable
+from tidewater.sinks.tables import BucketedTable, VersionedTable
 
 _PICK = "__pick"
 
@@ -83,6 +84,16 @@ def _upsert(current: DataFrame, changed: DataFrame, keys: Sequence[str]) -> Data
     return current.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed.select(*current.columns))
 
 
+@contextmanager
+def _held(changed: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch that several steps read, worked out once."""
+    rows = changed.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _run(stream: DataFrame, checkpoint: str, on_batch, *, available_now: bool = True,
          mode: str = "update") -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
@@ -94,24 +105,24 @@ def stream_latest_state(stream: DataFrame, keys: Sequence[str], state_path: str,
                         *, available_now: bool = True) -> StreamingQuery:
     """Keep every key's last change while the feed streams in; read it with :func:`latest_state`.
 
-    Each micro-batch upserts only the keys it changed into the state table.
+    Each micro-batch rewrites only the buckets of the state table that hold keys it changed.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, state_path)
+    table = BucketedTable(spark, state_path, keys)
     empty_schema = stream.schema
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        if current is None:
-            current = spark.createDataFrame([], empty_schema)
-        table.write(_upsert(current, changed, keys))
+        if not table.exists():
+            table.write(spark.createDataFrame([], empty_schema))
+        with _held(changed) as rows:
+            table.update(rows, lambda current: _upsert(current, rows, keys))
 
     return _run(best_changes(stream, keys), checkpoint, on_batch, available_now=available_now)
 
 
 def latest_state(spark: SparkSession, state_path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """The last applicable change of every key from a stream's state table."""
-    df = VersionedTable(spark, state_path).read()
+    df = BucketedTable(spark, state_path).read()
     if df is None:
         df = spark.createDataFrame([], schema)
     return applicable_changes(df)
@@ -123,32 +134,32 @@ def stream_merge(stream: DataFrame, keys: Sequence[str], base: DataFrame, target
 
     The state store remembers each key's best change, deletes included, so a
     late older change never wins. Each micro-batch touches only the keys it
-    changed: a non-delete replaces the row, a delete removes it, and a key
+    changed and rewrites only their buckets: a non-delete replaces the row, a delete removes it, and a key
     whose best change has an unknown type falls back to its `base` row, which
     is exactly what merging the whole feed at once gives.
     """
     spark = stream.sparkSession
     keys = list(keys)
-    target = VersionedTable(spark, target_path)
+    target = BucketedTable(spark, target_path, keys)
     columns = base.columns
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        current = target.read()
-        if current is None:
-            current = base
-        kept = current.join(changed.select(*keys), keys, "left_anti")
-        ct = F.col(CHANGE_TYPE)
-        upserts = applicable_changes(changed).where(ct != F.lit("delete")).select(*columns)
-        unknown = changed.where(~ct.isin("insert", "delete", "update_postimage", "merge")).select(*keys)
-        restored = base.join(unknown, keys, "left_semi")
-        target.write(kept.unionByName(upserts).unionByName(restored))
+        if not target.exists():
+            target.write(base)
+        with _held(changed) as rows:
+            ct = F.col(CHANGE_TYPE)
+            upserts = applicable_changes(rows).where(ct != F.lit("delete")).select(*columns)
+            unknown = rows.where(~ct.isin("insert", "delete", "update_postimage", "merge")).select(*keys)
+            if not unknown.isEmpty():
+                upserts = upserts.unionByName(base.join(unknown, keys, "left_semi"))
+            target.update(rows, lambda current: current.join(rows.select(*keys), keys, "left_anti").unionByName(upserts))
 
     return _run(best_changes(stream, keys), checkpoint, on_batch, available_now=available_now)
 
 
 def merged_target(spark: SparkSession, target_path: str, base: DataFrame) -> DataFrame:
     """A streamed target's current rows (`base` until the first batch lands)."""
-    df = VersionedTable(spark, target_path).read()
+    df = BucketedTable(spark, target_path).read()
     return df if df is not None else base
 
 
