@@ -227,3 +227,11 @@ def test_a_missing_prefix_fails_only_its_own_table(spark, scratch):
     assert found["lake.s.bad"].status == "failed" and found["lake.s.good"].status == "exported"
     with open(found["lake.s.good"].path.removeprefix("file:")) as f:
         assert f.read() == 'id;v\n1;"a;b"\n'
+
+
+def test_empty_text_and_null_stay_apart_in_partition_columns(spark, scratch):
+    values = [None, "", " ", "a/b=c", "__EMPTY__", "__EMPTY____EMPTY__x", "__HIVE_DEFAULT_PARTITION__", "EUR"]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "k string, n int")
+    files.export_partitioned(df, f"{scratch}/by_k", partition_by="k", file_count=2)
+    back = files.read_partitioned(spark, f"{scratch}/by_k", df.schema, "k")
+    assert back.columns == df.columns and {(r.k, r.n) for r in back.collect()} == {(v, i) for i, v in enumerate(values)}

@@ -231,9 +231,9 @@ def export_partitioned(spark: SparkSession, root: str) -> DataFrame:
     batch = _middle_batch(feed)
     work = work_dir(spark, "export_partitioned")
     path = f"{work}/exports/silver/accounts_by_type"
-    files.export_partitioned(batch, path, "parquet", partition_by="_change_type, currency", file_count=2)
-    back = spark.read.schema(batch.schema).option("basePath", path).parquet(path)
-    return back.select(*batch.columns)
+    by = "_change_type, currency"
+    files.export_partitioned(batch, path, "parquet", partition_by=by, file_count=2)
+    return files.read_partitioned(spark, path, batch.schema, by)
 
 
 def export_file_names(spark: SparkSession, root: str) -> DataFrame:

@@ -208,7 +208,8 @@ def export_partitioned(
 
     With `file_count`, rows are hash-distributed on the partition columns and
     a salt, so each sub-folder gets at most that many files and a heavy
-    partition value is still split across `file_count` writers.
+    partition value is still split across `file_count` writers. Empty text gets
+    a folder name of its own; :func:`read_partitioned` restores it.
     """
     fmt = export_format(fmt)
     cols = partition_columns(partition_by)
@@ -222,6 +223,7 @@ def export_partitioned(
             data = data.repartition(*[F.col(f"`{c}`") for c in cols], F.col("__salt")).drop("__salt")
         else:
             data = data.repartition(file_count)
+    data = data.withColumns({c: partition_text(F.col(f"`{c}`")) for c in cols if isinstance(data.schema[c].dataType, StringType)})
     writer = _partitioned_writer(data, mode, cols)
     if fmt == "csv":
         if any(f.dataType.typeName() in ("array", "map", "struct", "binary") for f in data.schema.fields):
@@ -236,6 +238,24 @@ def export_partitioned(
     return ExportResult(path, fmt, int(m.get("record_count") or 0), m.get("max_commit_version"), files)
 
 
+#: Folder name of empty text in a partition column, and a prefix of text that could be taken for it or for null.
+EMPTY_TEXT = "__EMPTY__"
+
+
+def partition_text(value: Column) -> Column:
+    """Text as a partition column can hold it, where Spark writes empty text like null."""
+    taken = (value == "") | value.startswith(EMPTY_TEXT) | value.startswith("__HIVE_DEFAULT_PARTITION__")
+    return F.when(taken, F.concat(F.lit(EMPTY_TEXT), value)).otherwise(value)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_by: str | list[str]) -> DataFrame:
+    """A partitioned Parquet export with the columns, order and values it was written from."""
+    rows = spark.read.schema(schema).option("basePath", path).parquet(path)
+    texts = [c for c in partition_columns(partition_by) if isinstance(schema[c].dataType, StringType)]
+    plain = {c: F.regexp_replace(f"`{c}`", f"^{EMPTY_TEXT}", "") for c in texts}
+    return rows.withColumns(plain).select(*[F.col(f"`{f.name}`") for f in schema.fields])
+
+
 def _partitioned_writer(df: DataFrame, mode: str, cols: list[str]):
     writer = df.write.mode(mode)
     return writer.partitionBy(*cols) if cols else writer
