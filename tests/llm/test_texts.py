@@ -209,3 +209,13 @@ def test_later_parts_of_a_dialogue_begin_with_what_came_before(spark):
             assert [m.content for m in view.context] == ["Be kind."] + [f"say {i}" for i in range(start - 5, start)]
             assert view.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") and not any(m.learned for m in view.context)
             assert [view.text[s.start : s.stop] for s in view.learned] == [m.content + "<|im_end|>" for m in view.messages if m.name == speaker]
+
+
+def test_texts_full_of_numbers_keep_their_personal_data(spark):
+    # The address and the phone number are made up for the test.
+    parts = [f"{i * 7919 % 100_003} x" if i % 50 else "10.0.0.1, +49 170 1234567," for i in range(5_000)]
+    docs = spark.createDataFrame([(1, " ".join(parts)), (2, "10.0.0.1")], "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    text = " ".join(parts)
+    spans = [text[s.start : s.stop] for s in found[1].exact]
+    assert spans == ["10.0.0.1", "+49 170 1234567"] * 100 and len(found[2].exact) == 1

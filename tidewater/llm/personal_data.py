@@ -31,21 +31,49 @@ NUMBER = r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])++"
 IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
 
+#: Matches that are handled together; the work for a text of n matches grows with n, not with its square.
+BLOCK = 256
+
+
+def once(value: Column, use) -> Column:
+    """`use(value)`, with the value worked out once even where lambdas inside `use` read it again and again."""
+    return F.transform(F.array(value), use)[0]
+
+
+def blocks(items: Column) -> Column:
+    """An array cut into arrays of at most `BLOCK` items."""
+    def cut(own: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(own), F.lit(1)), F.lit(BLOCK))
+        return F.filter(F.transform(starts, lambda at: F.slice(own, at, F.lit(BLOCK))), lambda b: F.size(b) > 0)
+
+    return once(items, cut)
+
+
 def hits(text: Column, pattern: str, worth: Column) -> Column:
     """All matches in order, each with start and stop in code points, its text and its neighbours' characters."""
     none = F.array().cast("array<string>")
     between = F.when(worth, F.split(text, pattern, -1)).otherwise(none)
     found = F.when(worth, F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(none)
     pairs = F.zip_with(between, found, lambda b, f: F.struct(b.alias("between"), f.alias("found")))
-    empty = F.array().cast("array<struct<start:long,stop:long,found:string,before:string>>")
+    pairs = F.zip_with(pairs, F.slice(between, 2, F.greatest(F.size(between), F.lit(1))), lambda p, b: F.struct(p["between"].alias("between"), p["found"].alias("found"), F.left(b, F.lit(1)).alias("after")))
+    pairs = F.filter(pairs, lambda p: p["found"].isNotNull())
+
+    def place(state: Column, block: Column) -> Column:
+        stop = F.aggregate(block, state["at"], lambda at, p: at + F.length(p["between"]) + F.length(p["found"]))
+        own = F.struct(state["at"].alias("at"), block.alias("pairs"))
+        return F.struct(stop.alias("at"), F.concat(state["placed"], F.array(own)).alias("placed"))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["between"])
         stop = start + F.length(pair["found"])
-        hit = F.struct(start.alias("start"), stop.alias("stop"), pair["found"].alias("found"), F.right(pair["between"], F.lit(1)).alias("before"))
-        return F.when(pair["found"].isNull(), state).otherwise(F.struct(stop.alias("at"), F.concat(state["hits"], F.array(hit)).alias("hits")))
+        hit = F.struct(start.alias("start"), stop.alias("stop"), pair["found"].alias("found"), F.right(pair["between"], F.lit(1)).alias("before"), pair["after"].alias("after"))
+        return F.struct(stop.alias("at"), F.concat(state["hits"], F.array(hit)).alias("hits"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("hits")), add, lambda s: s["hits"])
+    zero = F.lit(0).cast("long").alias("at")
+    unplaced = F.array().cast("array<struct<at:long,pairs:array<struct<between:string,found:string,after:string>>>>").alias("placed")
+    empty = F.array().cast("array<struct<start:long,stop:long,found:string,before:string,after:string>>").alias("hits")
+    placed = F.aggregate(blocks(pairs), F.struct(zero, unplaced), place, lambda s: s["placed"])
+    return F.flatten(F.transform(placed, lambda b: F.aggregate(b["pairs"], F.struct(b["at"].alias("at"), empty), add, lambda s: s["hits"])))
 
 
 def digits(found: Column) -> Column:
@@ -70,7 +98,7 @@ def is_exact(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def features(kind: str, hit: Column, after: Column) -> list[Column]:
+def features(kind: str, hit: Column) -> list[Column]:
     """What the trees see of a number proposed as `kind`: its format and what it touches."""
     n, found = F.length(digits(hit["found"])), hit["found"]
     return [
@@ -80,7 +108,7 @@ def features(kind: str, hit: Column, after: Column) -> list[Column]:
         found.rlike("[ ()-]"),
         found.rlike(r"^[0-9]+(\.[0-9]+){3}$"),
         hit["before"].rlike(r"[\p{L}_]"),
-        after.rlike(r"[\p{L}_]"),
+        hit["after"].rlike(r"[\p{L}_]"),
     ]
 
 
@@ -88,20 +116,19 @@ N_FEATURES = 14
 
 
 def propose(text: Column, worth: Column) -> Column:
-    """Every number as a candidate of each numeric kind: kind, start, stop, seen (feature bits) and ordinary."""
+    """For every number its candidates, one of each numeric kind: kind, start, stop, seen (feature bits) and ordinary."""
 
     def candidates(hit: Column) -> Column:
-        after = F.substring(text, (hit["stop"] + 1).cast("int"), F.lit(1))
         few = F.length(digits(hit["found"])) < 7
-        inside = hit["before"].rlike(r"[\p{L}_]") | after.rlike(r"[\p{L}_]")
+        inside = hit["before"].rlike(r"[\p{L}_]") | hit["after"].rlike(r"[\p{L}_]")
 
         def candidate(kind: str) -> Column:
-            seen = sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(features(kind, hit, after))), F.lit(0))
+            seen = sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(features(kind, hit))), F.lit(0))
             return F.struct(F.lit(KINDS.index(kind)).alias("kind"), hit["start"].alias("start"), hit["stop"].alias("stop"), seen.cast("int").alias("seen"), (few | inside).alias("ordinary"))
 
         return F.array(*[candidate(k) for k in KINDS[1:]])
 
-    return F.flatten(F.transform(hits(text, NUMBER, worth), candidates))
+    return F.transform(hits(text, NUMBER, worth), candidates)
 
 
 class Acceptance:
@@ -162,22 +189,31 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         found = F.filter(hits(F.col("text"), PATTERNS[kind], F.col("at" if kind == "email" else "number")), lambda h: is_exact(kind, h["found"]))
         return F.transform(found, lambda h: F.struct(h["start"], F.lit(KINDS.index(kind)).alias("kind"), h["stop"]))
 
-    found = stored(rows.select("doc_id", F.array_sort(F.concat(*[exact(k) for k in KINDS])).alias("exact"), propose(F.col("text"), F.col("number")).alias("proposed")), "spans")
+    # Exact spans in blocks with their bounds: a candidate looks only into blocks that it can meet.
+    bounded = F.transform(blocks(F.col("exact")), lambda b: F.struct(b.alias("spans"), b[0]["start"].alias("start"), F.array_max(F.transform(b, lambda e: e["stop"])).alias("stop")))
+    found = rows.select("doc_id", F.array_sort(F.concat(*[exact(k) for k in KINDS])).alias("exact"), propose(F.col("text"), F.col("number")).alias("proposed"))
+    found = stored(found.select("*", bounded.alias("blocks")), "spans")
 
     def meets(a: Column, b: Column) -> Column:
         return (a["start"] < b["stop"]) & (b["start"] < a["stop"])
 
-    labelled = found.filter("size(proposed) > 0").select("exact", F.explode("proposed").alias("c"))
-    hit = F.exists("exact", lambda e: (e["kind"] == F.col("c.kind")) & meets(e, F.col("c")))
-    other = F.exists("exact", lambda e: meets(e, F.col("c")))
-    counts = labelled.groupBy("c.seen").agg(F.count_if(hit), F.count_if(~hit & (F.col("c.ordinary") | other))).collect()
+
+    def met(c: Column, kind: Column | None = None) -> Column:
+        return F.exists("blocks", lambda b: meets(b, c) & F.exists(b["spans"], lambda e: meets(e, c) & (F.lit(True) if kind is None else e["kind"] == kind)))
+
+    judged = F.transform(F.flatten("proposed"), lambda c: F.struct(c["seen"].alias("seen"), met(c, c["kind"]).alias("hit"), (c["ordinary"] | met(c)).alias("bad")))
+    labelled = found.filter("size(proposed) > 0").select(F.explode(judged).alias("c"))
+    counts = labelled.groupBy("c.seen").agg(F.count_if("c.hit"), F.count_if(~F.col("c.hit") & F.col("c.bad"))).collect()
     model = Acceptance(sorted(tuple(r) for r in counts))
 
-    scored = F.transform("proposed", lambda c: F.struct(model.score(c["seen"]).alias("score"), c["start"], c["kind"], c["stop"], c["ordinary"]))
-    good = F.filter(scored, lambda c: (c["score"] >= model.threshold(c["kind"])) & ~c["ordinary"])
-    good = found.withColumn("good", F.when(F.size("proposed") > 0, good)).withColumn("good", F.filter("good", lambda c: ~F.exists("exact", lambda e: meets(c, e))))
-    best = F.filter("good", lambda c: ~F.exists("good", lambda o: meets(c, o) & ((o["score"] > c["score"]) | ((o["score"] == c["score"]) & (F.struct(o["start"], o["kind"]) < F.struct(c["start"], c["kind"]))))))
-    added = F.array_sort(F.transform(best, lambda c: F.struct(c["start"], c["kind"], c["stop"])))
+    def best(candidates: Column) -> Column:
+        """The best scored candidate of one number; numbers never overlap each other."""
+        scored = F.transform(candidates, lambda c: F.struct(model.score(c["seen"]).alias("score"), (-c["kind"]).alias("rank"), c["start"].alias("start"), c["stop"].alias("stop"), c["ordinary"].alias("ordinary")))
+        good = F.filter(scored, lambda c: (c["score"] >= model.threshold(-c["rank"])) & ~c["ordinary"])
+        return F.array_max(F.filter(good, lambda c: ~met(c)))
+
+    good = found.withColumn("good", F.when(F.size("proposed") > 0, F.filter(F.transform("proposed", best), lambda c: c.isNotNull())))
+    added = F.array_sort(F.transform("good", lambda c: F.struct(c["start"].alias("start"), (-c["rank"]).alias("kind"), c["stop"].alias("stop"))))
     return good.select("doc_id", "exact", F.coalesce(added, F.array().cast("array<struct<start:long,kind:int,stop:long>>")).alias("added"))
 
 
