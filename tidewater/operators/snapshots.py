@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.compare import (
@@ -15,7 +15,17 @@ from tidewater.functions.compare import (
     comparable,
     shared_columns,
 )
-from tidewater.operators.changes import CHANGE_TYPE, COMMIT_VERSION, DELETE, INSERT, POSTIMAGE, PREIMAGE
+from tidewater.operators.changes import (
+    APPLICABLE_TYPES,
+    CHANGE_TYPE,
+    COMMIT_VERSION,
+    DELETE,
+    FEED_COLUMNS,
+    INSERT,
+    POSTIMAGE,
+    PREIMAGE,
+    latest_changes,
+)
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -98,6 +108,75 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: str | Sequence[str], ve
     return exploded.select("__img.*", F.lit(version).cast("long").alias(COMMIT_VERSION))
 
 
+def merge_extract(target: DataFrame, extract: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """`target` with the rows of an extract whose columns may have changed.
+
+    Columns match by name, case ignored. The extract's values replace the
+    target's, nulls included; columns that it lacks keep theirs; columns that
+    only it has are added at the end. Rows absent from the extract stay.
+    """
+    keys = _keys(keys)
+    theirs = {c.lower(): c for c in extract.columns}
+    ours = {c.lower() for c in target.columns}
+    values = F.struct(*[F.col(f"`{c}`") for c in extract.columns], F.lit(True).alias("__present"))
+    rows = extract.select(*[F.col(f"`{theirs[k.lower()]}`").alias(k) for k in keys], values.alias("__new"))
+    joined = target.join(rows, keys, "full_outer")
+
+    def merged(name: str) -> Column:
+        if name in keys or name.lower() not in theirs:
+            return F.col(f"`{name}`")
+        new = F.col("__new")[theirs[name.lower()]].cast(target.schema[name].dataType)
+        return F.when(F.col("__new").isNotNull(), new).otherwise(F.col(f"`{name}`")).alias(name)
+
+    return joined.select(*[merged(c) for c in target.columns], *[F.col("__new")[c].alias(c) for c in extract.columns if c.lower() not in ours])
+
+
+def revert_changes(feed: DataFrame, keys: str | Sequence[str], first: int, last: int) -> DataFrame:
+    """The corrections that undo versions `first` to `last` of a table and keep every later change.
+
+    A row that only these versions removed is inserted again, one that they
+    added and nothing changed since is deleted, and of a changed row each column
+    goes back unless a later version changed it too. `kept_columns` names the
+    columns that stay for that reason although these versions changed them.
+    """
+    keys = _keys(keys)
+    rows = feed.where(F.col(CHANGE_TYPE).isin(*APPLICABLE_TYPES))
+    types = {f.name: f.dataType for f in feed.schema.fields if f.name not in FEED_COLUMNS}
+    values = [c for c in types if c not in keys]
+
+    def state(name: str, changes: DataFrame) -> DataFrame:
+        live = latest_changes(changes, keys).where(F.col(CHANGE_TYPE) != DELETE)
+        return live.select(*keys, F.struct(*[F.col(f"`{c}`") for c in values]).alias(name))
+
+    before = state("before", rows.where(F.col(COMMIT_VERSION) < first))
+    after = state("after", rows.where(F.col(COMMIT_VERSION) <= last))
+    joined = state("now", rows).join(after, keys, "full_outer").join(before, keys, "full_outer")
+
+    def same(a: str, b: str, c: str) -> Column:
+        return comparable(F.col(a)[c], types[c]).eqNullSafe(comparable(F.col(b)[c], types[c]))
+
+    had, was, has = (F.col(c).isNotNull() for c in ("before", "after", "now"))
+    untouched, undone, kept = F.lit(True), F.lit(False), []
+    for c in values:
+        untouched = untouched & same("now", "after", c)
+        undone = undone | (same("now", "after", c) & ~same("now", "before", c))
+        kept.append(F.when(~same("after", "before", c) & ~same("after", "now", c), F.lit(c)))
+    change = (
+        F.when(had & ~was & ~has, F.lit(INSERT))
+        .when(~had & was & has & untouched, F.lit(DELETE))
+        .when(had & was & has & undone, F.lit(POSTIMAGE))
+    )
+    reverted = [
+        F.when((F.col("change") == INSERT) | ((F.col("change") == POSTIMAGE) & same("now", "after", c)), F.col("before")[c]).otherwise(F.col("now")[c]).alias(c)
+        for c in values
+    ]
+    names = F.concat_ws(",", F.array_sort(F.array_compact(F.array(*kept))))
+    names = F.when((F.col("change") == POSTIMAGE) & (names != ""), names)
+    found = joined.withColumn("change", change).where(F.col("change").isNotNull())
+    columns = {c: r for c, r in zip(values, reverted, strict=True)}
+    return found.select(*[columns.get(c, F.col(f"`{c}`")) for c in types], F.col("change").alias(CHANGE_TYPE), names.alias("kept_columns"))
+
+
 def reconcile(target: DataFrame, source: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """How a target disagrees with a fresh source extract, one row per problem key.
 
