@@ -90,7 +90,7 @@ def save_checkpoints_concurrently(spark: SparkSession, root: str) -> DataFrame:
         own = ck.version_update(spark, [(export["source_table"], FILE_DESTINATION, export["max_version"], None)])
         store.save_versions(own.select(*ck.PAIR, "last_processed_version", done), forward_only=True)
 
-    with ThreadPoolExecutor(4) as exports:
+    with ThreadPoolExecutor(2) as exports:
         list(exports.map(save, finished.collect()))  # one row per configured table; a save that failed raises here
     return store.read()
 

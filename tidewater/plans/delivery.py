@@ -9,6 +9,7 @@ and running it again replaces what it had left.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,12 +89,15 @@ def deliver_daily_files(feed: DataFrame, source_table: str, root: str, prefix: s
         written = _written(spark, staging, fmt, [c for c in data.columns if c != _DAY])
         if written != {day: r["rows"] for day, r in planned.items()}:
             raise DeliveryError(f"the files of {source_table} do not hold the rows they should")
-        listed = []
-        for day, r in sorted(planned.items()):
+
+        def put(day: str) -> tuple:
             (part,) = fs.list_files(f"{staging}/{_DAY}={day}")
-            path = f"{place}/{short}_{day}.{fmt}"
+            path, r = f"{place}/{short}_{day}.{fmt}", planned[day]
             fs.replace_file(part, f"{root.rstrip('/')}/{path}")
-            listed.append((path, source_table, fmt, r["rows"], r["first_version"], r["last_version"]))
+            return path, source_table, fmt, r["rows"], r["first_version"], r["last_version"]
+
+        with ThreadPoolExecutor(8) as moves:
+            listed = list(moves.map(put, sorted(planned)))
     finally:
         if fs.exists(staging):
             fs.delete(staging)

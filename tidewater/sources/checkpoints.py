@@ -143,8 +143,11 @@ class CheckpointStore:
         already stays as it is.
         """
         def upsert(existing: DataFrame) -> DataFrame | None:
-            news = pending_updates(existing, updates) if forward_only else updates
-            return None if forward_only and news.isEmpty() else upsert_version_checkpoint(existing, news)
+            if not forward_only:
+                return upsert_version_checkpoint(existing, updates)
+            news = pending_updates(existing, updates)
+            settled = news.collect()  # a row per finished export
+            return upsert_version_checkpoint(existing, self.spark.createDataFrame(settled, news.schema)) if settled else None
 
         self._save(upsert)
 
