@@ -208,3 +208,8 @@ def test_database_writes_repeat_whole_transactions(spark):
 def test_long_names_have_staging_tables_of_their_own():
     d = SqlServerDialect()
     assert d.staging_name("dbo." + "x" * 126 + "a") != d.staging_name("dbo." + "x" * 126 + "b")
+
+
+def test_a_table_of_keys_only_merges_without_an_update():
+    statement = SqlServerDialect().merge("dbo.links", "dbo.links_temp_load", ["a", "b"], ["a", "b", "_change_type"])
+    assert "UPDATE" not in statement and "THEN DELETE WHEN NOT MATCHED" in statement

@@ -117,10 +117,11 @@ class SqlServerDialect:
         ins_cols = ", ".join(self.quote(c) for c in values)
         ins_vals = ", ".join(f"s.{self.quote(c)}" for c in values)
         ct = f"s.{self.quote(change_type)}"
+        update = f"WHEN MATCHED THEN UPDATE SET {sets} " if sets else ""  # a table of keys only has nothing to update
         return (
             f"MERGE INTO {self.qualified(target)} AS t USING {self.qualified(staging)} AS s ON {on} "
             f"WHEN MATCHED AND {ct} = 'delete' THEN DELETE "
-            f"WHEN MATCHED THEN UPDATE SET {sets} "
+            f"{update}"
             f"WHEN NOT MATCHED AND {ct} <> 'delete' THEN INSERT ({ins_cols}) VALUES ({ins_vals});"
         )
 
