@@ -99,6 +99,60 @@ def test_linked_sources_of_an_article_stay():
     assert html_text.main_text(page).split("\n") == re.findall("<p>(.*?)</p>", STORY) + sources
 
 
+@pytest.mark.parametrize("part", [
+    f'<section id="related-work">{STORY}</section>',
+    f'<div class="social-history">{STORY}</div>',
+    '<div class="share-prices"><p>Acme 12.40</p></div>',
+    '<h2 id="cookies">Cookies</h2>',
+    "<p>Press <button>Save</button> to keep it.</p>",
+])
+def test_parts_of_an_article_stay_whatever_their_names(part):
+    page = f"<nav><a href='/'>Home</a></nav><article>{STORY}{part}{STORY}</article><footer>Contact</footer>"
+    own = re.findall("<(?:p|h2)[^>]*>(.*?)</", part.replace("<button>", "").replace("</button>", ""))
+    story = re.findall("<p>(.*?)</p>", STORY)
+    assert html_text.main_text(page).split("\n") == story + own + story
+
+
+@pytest.mark.parametrize("part", [
+    f'<div class="ad">{STORY}</div>',
+    f'<div class="ad-slot"><div>{STORY}</div></div>',
+    "<form><label>Email address</label><input name='e'></form>",
+    "<div><button>Subscribe</button></div>",
+    READERS,
+])
+def test_boilerplate_inside_an_article_goes(part):
+    assert html_text.main_text(f"<article>{STORY}{part}{STORY}</article>").split("\n") == re.findall("<p>(.*?)</p>", STORY * 2)
+
+
+def test_pages_without_marks():
+    assert html_text.main_text("<body><p>Yes.</p></body>") == "Yes."
+    assert html_text.main_text('<div class="social-history"><p>Hi</p></div>') == "Hi"
+    closing = "<p>&copy; 2024 Acme Ltd. All rights reserved.</p>"
+    assert html_text.main_text(f"<div>{STORY}{closing}</div>").split("\n") == re.findall("<p>(.*?)</p>", STORY)
+
+
+def test_pages_get_their_cheapest_labelling():
+    """Small pages of random parts, against every possible labelling; the cut must also overrule blocks."""
+    chance, overruled = np.random.default_rng(3), 0
+    opened = ["<div>", '<div class="ad">', '<div class="related-work">', "<article>", "<form>", "<nav>", '<div class="sidebar-wrap">']
+    inside = ["<p>{}</p>", "<li><a href='/'>{}</a></li>", "<h2>{}</h2>", "<div>{}</div>"]
+    for _ in range(40):
+        page = ""
+        for _ in range(3):
+            start = opened[chance.integers(len(opened))]
+            texts = [inside[chance.integers(len(inside))].format("word " * int(chance.integers(1, 30))) for _ in range(2)]
+            page += start + "".join(texts) + f"</{re.match('<([a-z]+)', start)[1]}>" * int(chance.integers(2))
+        leaning, edges = html_text.page_graph(*html_text.page_blocks(page))
+        masks = np.arange(1 << len(leaning))
+        sides = [(masks >> i & 1).astype(bool) for i in range(len(leaning))]
+        costs = sum(np.where(side, max(-x, 0), max(x, 0)) for x, side in zip(leaning, sides, strict=True))
+        costs = costs + sum(c * (sides[i] != sides[j]) for (i, j), c in edges.items())
+        kept = html_text.minimum_cut(leaning, edges)
+        assert costs[sum(k << i for i, k in enumerate(kept))] == pytest.approx(costs.min())
+        overruled += sum((x > 0) != k for x, k in zip(leaning[:6], kept[:6], strict=True))
+    assert overruled > 20
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     chance = np.random.default_rng(1)
     for _ in range(60):
