@@ -32,6 +32,7 @@ PAIRS = [
     (feed_jobs.latest_changes_null_safe, feed_jobs.LATEST_CHANGES_NULL_SAFE_SQL),
     (feed_jobs.last_commit_per_key, feed_jobs.LAST_COMMIT_PER_KEY_SQL),
     (feed_jobs.apply_changes, feed_jobs.APPLY_CHANGES_SQL),
+    (feed_jobs.apply_few_changes, feed_jobs.APPLY_CHANGES_SQL),
     (feed_jobs.state_as_of_version, feed_jobs.STATE_AS_OF_VERSION_SQL),
     (feed_jobs.key_history_intervals, feed_jobs.KEY_HISTORY_INTERVALS_SQL),
     (feed_jobs.drop_preimages, feed_jobs.DROP_PREIMAGES_SQL),
@@ -49,6 +50,7 @@ PAIRS = [
     (compare_jobs.changed_columns, compare_jobs.CHANGED_COLUMNS_SQL),
     (compare_jobs.align_schemas, compare_jobs.ALIGN_SCHEMAS_SQL),
     (compare_jobs.diff_snapshots, compare_jobs.DIFF_SNAPSHOTS_SQL),
+    (compare_jobs.diff_similar_snapshots, compare_jobs.DIFF_SNAPSHOTS_SQL),
     (compare_jobs.reconcile_target, compare_jobs.RECONCILE_TARGET_SQL),
     (encode_jobs.binary_to_base64, encode_jobs.BINARY_TO_BASE64_SQL),
     (encode_jobs.standardize_columns, encode_jobs.STANDARDIZE_COLUMNS_SQL),
@@ -84,6 +86,7 @@ PAIRS = [
     (sync_jobs.jdbc_merge, sync_jobs.JDBC_MERGE_SQL),
     (history_jobs.daily_balances, history_jobs.DAILY_BALANCES_SQL),
     (history_jobs.holding_changes_with_account, history_jobs.HOLDING_CHANGES_WITH_ACCOUNT_SQL),
+    (history_jobs.positions_without_account, history_jobs.POSITIONS_WITHOUT_ACCOUNT_SQL),
     (history_jobs.find_lost_changes, history_jobs.FIND_LOST_CHANGES_SQL),
 ]
 

@@ -48,6 +48,22 @@ def comparable(c: Column, dt: DataType) -> Column:
     return F.when(c.isNull(), F.lit(None)).otherwise(F.struct(*fields))
 
 
+def hashable(c: Column, dt: DataType) -> Column:
+    """A form of `c` whose hash tells apart whatever :func:`comparable` tells apart.
+
+    Spark's hashes skip nulls and do not see where a list ends, so every value
+    comes with a mark for null and every list with its length.
+    """
+    if isinstance(dt, MapType):
+        entry = StructType().add("key", dt.keyType).add("value", dt.valueType)
+        return hashable(comparable(c, dt), ArrayType(entry))
+    if isinstance(dt, ArrayType):
+        return F.struct(F.size(c).alias("size"), c.isNull().alias("null"), F.transform(c, lambda x: hashable(x, dt.elementType)).alias("items"))
+    if isinstance(dt, StructType):
+        return F.struct(c.isNull().alias("null"), *[hashable(c[f.name], f.dataType).alias(f"f{i}") for i, f in enumerate(dt.fields)])
+    return F.struct(c.isNull().alias("null"), c.alias("value"))
+
+
 def comparable_columns(df: DataFrame, names: Iterable[str] | None = None) -> list[Column]:
     """Comparable forms of the named columns (all by default), keeping their names."""
     types = {f.name: f.dataType for f in df.schema.fields}

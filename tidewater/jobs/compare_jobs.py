@@ -9,7 +9,7 @@ from tidewater.functions.compare import align_schemas as align
 from tidewater.jobs.feed_jobs import APPLY_CHANGES_SQL
 from tidewater.jobs.finvault import ACCOUNT_KEYS, lake
 from tidewater.operators import changes as ch
-from tidewater.operators import snapshots
+from tidewater.operators import pruning, snapshots
 
 # Columns compared by the row-agreement checks.
 MATCH_COLUMNS = ["status", "balance", "email"]
@@ -54,6 +54,12 @@ def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.diff_snapshots(lk.table("account_base"), lk.table("account_current"), ACCOUNT_KEYS)
 
 
+def diff_similar_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The same change feed, found by joining only the parts whose digests differ."""
+    lk = lake(spark, root)
+    return pruning.diff_similar_snapshots(lk.table("account_base"), lk.table("account_current"), ACCOUNT_KEYS)
+
+
 def reconcile_target(spark: SparkSession, root: str) -> DataFrame:
     """Problems left after applying the whole feed to the database copy, against the extract."""
     lk = lake(spark, root)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.jobs.finvault import ACCOUNT_KEYS, ACCOUNTS, HOLDING_KEYS, lake, middle_range
 from tidewater.operators import changes as ch
+from tidewater.operators import pruning
 from tidewater.operators.sequence import with_sequence
 from tidewater.sources import history
 from tidewater.sources.feed import changes_by_timestamp, changes_by_version, read_snapshot
@@ -46,6 +47,13 @@ def apply_changes(spark: SparkSession, root: str) -> DataFrame:
     return ch.apply_changes(lk.table("account_base"), net, ACCOUNT_KEYS)
 
 
+def apply_few_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The same merge for a large table of which few rows changed: the others are not shuffled."""
+    lk = lake(spark, root)
+    net = ch.net_change_rows(lk.table("account_feed"), ACCOUNT_KEYS)
+    return pruning.apply_few_changes(lk.table("account_base"), net, ACCOUNT_KEYS)
+
+
 def state_as_of_version(spark: SparkSession, root: str) -> DataFrame:
     """Accounts as they stood at the middle-range end version, from the feed alone."""
     feed = lake(spark, root).table("account_feed")

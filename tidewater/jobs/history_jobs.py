@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.compare import comparable_columns
 from tidewater.jobs.feed_jobs import ACCOUNT_ROW_ORDER_SQL, APPLICABLE_SQL, KEYED_ACCOUNT_CHANGES_SQL
-from tidewater.jobs.finvault import ACCOUNT_KEYS, lake
+from tidewater.jobs.finvault import ACCOUNT_KEYS, HOLDING_KEYS, lake
 from tidewater.operators.changes import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, FEED_COLUMNS, PREIMAGE, dedupe_rows, drop_preimages, source_columns
-from tidewater.operators.history import daily_totals, with_state_at
+from tidewater.operators.history import daily_totals, orphaned_periods, with_state_at
 
 #: Versions, and microseconds, of one key's history that a task looks through at once.
 VERSIONS, WEEK = 1024, 7 * 86_400_000_000
@@ -33,6 +33,12 @@ def holding_changes_with_account(spark: SparkSession, root: str) -> DataFrame:
     return found.select(*changes.columns, *[F.col(f"state.row.{c}") for c in values], F.col("state.version").alias("account_version"))
 
 
+def positions_without_account(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a holdings position existed without its account, which a foreign key would refuse."""
+    lk = lake(spark, root)
+    return orphaned_periods(lk.table("holding_feed"), HOLDING_KEYS, lk.table("account_feed"), ACCOUNT_KEYS, block=WEEK)
+
+
 def find_lost_changes(spark: SparkSession, root: str) -> DataFrame:
     """Updates whose old values are not those last recorded, which shows that changes were lost.
 
@@ -84,6 +90,32 @@ LEFT JOIN numbered n ON n.place = last.place AND live
 WHERE h._change_type IS NOT NULL AND h._change_type <> 'update_preimage'
 """
 
+# A position is looked at whenever it or its account changed; the last digit of the greatest
+# number so far says whether the last change was no delete.
+POSITIONS_WITHOUT_ACCOUNT_SQL = f"""
+WITH h AS (
+  SELECT account_id, asset_code, _commit_timestamp AS t, _commit_version * 2 + CAST(_change_type <> 'delete' AS INT) AS state
+  FROM holding_feed WHERE _change_type IN {APPLICABLE_SQL} AND account_id IS NOT NULL AND asset_code IS NOT NULL),
+a AS (
+  SELECT account_id, _commit_timestamp AS t, _commit_version * 2 + CAST(_change_type <> 'delete' AS INT) AS state
+  FROM account_feed WHERE _change_type IN {APPLICABLE_SQL} AND account_id IS NOT NULL),
+moments AS (SELECT account_id, asset_code, t FROM h UNION SELECT h.account_id, asset_code, a.t FROM h JOIN a USING (account_id)),
+held AS (
+  SELECT m.account_id, m.asset_code, m.t, coalesce(max(state) % 2 = 1, false) AS held
+  FROM moments m LEFT JOIN h ON h.account_id = m.account_id AND h.asset_code = m.asset_code AND h.t <= m.t GROUP BY ALL),
+both_states AS (
+  SELECT m.account_id, m.asset_code, m.t, m.held, coalesce(max(state) % 2 = 1, false) AS owned
+  FROM held m LEFT JOIN a ON a.account_id = m.account_id AND a.t <= m.t GROUP BY ALL),
+seen AS (
+  SELECT account_id, asset_code, t, held AND NOT owned AS orphan,
+         coalesce(lag(held AND NOT owned) OVER w, false) AS before,
+         min(CASE WHEN NOT (held AND NOT owned) THEN t END) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS to_time,
+         coalesce(bool_or(owned) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS existed
+  FROM both_states WINDOW w AS (PARTITION BY account_id, asset_code ORDER BY t))
+SELECT account_id, asset_code, t AS from_time, to_time, CASE WHEN existed THEN 'deleted' ELSE 'not_created' END AS cause
+FROM seen WHERE orphan AND NOT before
+"""
+
 _COMPARED = ["account_no", "address", "attributes", "balance", "currency", "email", "holder_name", "notes", "opened_on", "overdraft_limit", "signature", "status", "tags"]
 _DIFFER = ", ".join(
     f"CASE WHEN {a} IS DISTINCT FROM {b} THEN '{c}' END"

@@ -18,6 +18,7 @@ from tidewater.operators.changes import (
     COMMIT_TIMESTAMP,
     COMMIT_VERSION,
     DELETE,
+    applicable_changes,
     drop_preimages,
     non_null_keys,
     pick_order,
@@ -67,6 +68,54 @@ def with_state_at(
     return found.select("__row.*", known.alias("state"))
 
 
+def live_switches(feed: DataFrame, keys: str | Sequence[str], *, block: int) -> DataFrame:
+    """When each key came into being or was deleted: the keys, `at` and `live`, one row per switch.
+
+    At any time a key's last change is that of its highest version so far, and a
+    delete yields to any other change of that version. Changes of one commit time
+    count together. As in :func:`with_state_at`, a busy key is spread over blocks
+    of `block` microseconds.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    state = F.struct(F.col(COMMIT_VERSION), (F.col(CHANGE_TYPE) != DELETE).alias("live"))
+    changes = applicable_changes(non_null_keys(feed, keys)).groupBy(*keys, F.col(COMMIT_TIMESTAMP).alias("at")).agg(F.max(state).alias("own"))
+    changes = changes.withColumn("block", F.floor(F.unix_micros("at") / block))
+    inside = Window.partitionBy(*keys, "block").orderBy("at")
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = changes.groupBy(*keys, "block").agg(F.max("own").alias("last"))
+    carried = blocks.select(*keys, "block", F.max("last").over(earlier).alias("carried"))
+    ordered = changes.select(
+        "*",
+        F.max("own").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
+        F.max("own").over(inside.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+    ).join(carried, [*keys, "block"])
+    live = F.greatest("upto", "carried")["live"]
+    was = F.coalesce(F.greatest("before", "carried")["live"], F.lit(False))
+    return ordered.where(live != was).select(*keys, "at", live.alias("live"))
+
+
+def orphaned_periods(feed: DataFrame, keys: Sequence[str], parents: DataFrame, parent_keys: Sequence[str], *, block: int) -> DataFrame:
+    """Periods in which a row existed but the row it refers to did not.
+
+    `parent_keys` are among `keys`. Returns the keys, from_time, to_time (null
+    where the period goes on) and cause: `deleted` if the parent had existed
+    before, else `not_created`.
+    """
+
+    def periods(switches: DataFrame, by: Sequence[str]) -> DataFrame:
+        return switches.withColumn("until", F.lead("at").over(Window.partitionBy(*by).orderBy(F.col("at").asc_nulls_first())))
+
+    held = periods(live_switches(feed, keys, block=block), keys).where("live").drop("live")
+    known = live_switches(parents, parent_keys, block=block)
+    # Every parent is missing at first, also one that never comes.
+    missing = held.select(*parent_keys).unionByName(known.select(*parent_keys)).distinct()
+    missing = missing.select("*", F.lit(None).cast("timestamp").alias("at"), F.lit(False).alias("live"))
+    missing = periods(missing.unionByName(known), parent_keys).where("not live").select(*parent_keys, F.col("at").alias("gone"), F.col("until").alias("back"))
+    overlap = held.join(missing, list(parent_keys)).where("(back is null or at < back) and (gone is null or until is null or gone < until)")
+    cause = F.when(F.col("gone").isNull(), "not_created").otherwise("deleted")
+    return overlap.select(*keys, F.greatest("at", "gone").alias("from_time"), F.least("until", "back").alias("to_time"), cause.alias("cause"))
+
+
 def daily_totals(feed: DataFrame, keys: str | Sequence[str], group: str, amount: str) -> DataFrame:
     """Live rows and their total `amount` per `group` at the end of every UTC day of the feed.
 
