@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 
@@ -205,6 +206,60 @@ def test_database_writes_repeat_whole_transactions(spark):
         target.merge(rows, "dbo.t", ["id"])
 
 
+class ConnectedTarget(JdbcTarget):
+    """Notes what it would send: whole statements, transaction marks and the tables that Spark writes."""
+
+    def __init__(self, spark, fails=""):
+        super().__init__(spark, "jdbc:none", {})
+        self.said, self.fails = [], fails
+
+    def connection(self):
+        said = self.said
+        return SimpleNamespace(setAutoCommit=lambda on: None, commit=lambda: said.append("commit"), rollback=lambda: said.append("rollback"))
+
+    def execute(self, sql):
+        if self.fails and self.fails in sql:
+            raise OSError("refused")
+        self.said.append(sql)
+
+    def _write(self, df, table, mode, extra=None):
+        self.said.append(f"{mode} {table}")
+
+
+def test_merges_of_one_transaction_never_share_a_staging_table(spark):
+    net = spark.createDataFrame([(1, "a", "insert")], "id int, v string, _change_type string")
+    target = ConnectedTarget(spark)
+    target.begin()
+    target.merge(net, "dbo.t", ["id"])
+    target.merge(net, "dbo.t", ["id"])
+    target.commit()
+    # Spark writes over other connections, so no table that the open transaction has used may be written or dropped.
+    words = [s.split(" AS ")[0] for s in target.said]
+    assert words == ["overwrite dbo.t_1_temp_load", "MERGE INTO [dbo].[t]", "overwrite dbo.t_2_temp_load", "MERGE INTO [dbo].[t]", "commit",
+                     "DROP TABLE IF EXISTS [dbo].[t_1_temp_load]", "DROP TABLE IF EXISTS [dbo].[t_2_temp_load]"]
+    target.said.clear()
+    target.merge(net, "dbo.t", ["id"])
+    assert [s.split(" AS ")[0] for s in target.said] == ["overwrite dbo.t_temp_load", "MERGE INTO [dbo].[t]", "DROP TABLE IF EXISTS [dbo].[t_temp_load]", "commit"]
+
+
+def test_a_staging_table_that_stays_does_not_undo_a_commit(spark):
+    target = ConnectedTarget(spark, fails="DROP TABLE")
+    target.begin()
+    target.append(spark.createDataFrame([(1,)], "id int"), "dbo.t")
+    with pytest.warns(UserWarning, match="not dropped"):
+        target.commit()
+    assert target.said[-1] == "commit"
+
+
+def test_merge_uses_the_names_of_the_table_it_creates(spark):
+    net = spark.createDataFrame([(1, "a", "insert")], "` Id ` int, Name string, _change_type string")
+    target = ConnectedTarget(spark)
+    target.merge(net, "dbo.t", [" Id "], schema=net.drop("_change_type").schema)
+    create, _, merge = target.said[:3]
+    assert "([id] INT, [name]" in create
+    assert "ON t.[id] = s.[id]" in merge and "SET t.[name] = s.[name]" in merge and "INSERT ([id], [name])" in merge
+
+
 def test_long_names_have_staging_tables_of_their_own():
     d = SqlServerDialect()
     assert d.staging_name("dbo." + "x" * 126 + "a") != d.staging_name("dbo." + "x" * 126 + "b")

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import hashlib
 import time
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewater.functions.encoding import is_nested
-from tidewater.functions.names import standardized_names
+from tidewater.functions.names import standardize_columns, standardize_name, standardized_names
 from tidewater.functions.sqltypes import sql_server_type
 
 # Database loads above this many rows are spread over rows // ROWS_PER_WRITER writers.
@@ -142,6 +143,7 @@ class JdbcTarget:
         self.max_connections = max_connections
         self._conn = None
         self._in_transaction = False
+        self._staged: list[str] = []  # staging tables of the open transaction
 
     # Connection for single statements and transactions (driver side, JVM).
     def connection(self):
@@ -171,11 +173,22 @@ class JdbcTarget:
         self.connection().commit()
         self.connection().setAutoCommit(True)
         self._in_transaction = False
+        self._drop_staged()
 
     def rollback(self) -> None:
         self._in_transaction = False
         self.connection().rollback()
         self.connection().setAutoCommit(True)
+        self._drop_staged()
+
+    def _drop_staged(self) -> None:
+        """Drop a finished transaction's staging tables; one that stays is overwritten by the next load."""
+        staged, self._staged = self._staged, []
+        for name in staged:
+            try:
+                self.execute(self.dialect.drop_table(name))
+            except Exception as err:
+                warnings.warn(f"staging table {name} was not dropped: {err}", stacklevel=3)
 
     def close(self) -> None:
         conn, self._conn = self._conn, None
@@ -225,6 +238,22 @@ class JdbcTarget:
         writer = df.write.mode(mode).options(**options)
         writer.jdbc(self.url, self.dialect.qualified(table), properties=self.properties)
 
+    def _staging_name(self, table: str) -> str:
+        """A staging table for the next load of `table`.
+
+        An open transaction has read its earlier ones and locks them against
+        Spark's own connections, so there every load gets one of its own.
+        """
+        if not self._in_transaction:
+            return self.dialect.staging_name(table)
+        name = self.dialect.staging_name(f"{table}_{len(self._staged) + 1}")
+        self._staged.append(name)
+        return name
+
+    def _load(self, statements: Sequence[str], staging: str) -> None:
+        """Run the statements that move staged rows into a table, and drop the staging table once it is free."""
+        self.run_together(statements if self._in_transaction else [*statements, self.dialect.drop_table(staging)])
+
     def stage(self, df: DataFrame, table: str) -> str:
         """Write rows as text to the table's staging table with overwrite, retrying whole attempts.
 
@@ -234,7 +263,7 @@ class JdbcTarget:
         """
         from tidewater.functions.encoding import prepare_staging
 
-        staging = self.dialect.staging_name(table)
+        staging = self._staging_name(table)
         rows = prepare_staging(df, serialize_nested=self.serialize_nested, serialize_binary=self.serialize_binary)
         retry(lambda: self._write(rows, staging, "overwrite"))
         return staging
@@ -242,7 +271,7 @@ class JdbcTarget:
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows so that a retried attempt never duplicates them."""
         staging = self.stage(df, table)
-        self.run_together([self.dialect.insert_select(table, staging, df.columns), self.dialect.drop_table(staging)])
+        self._load([self.dialect.insert_select(table, staging, df.columns)], staging)
 
     def replace(self, df: DataFrame, table: str, *, create_table_auto: bool = True) -> None:
         """Replace a table's contents; with `create_table_auto` the table is recreated from `df`'s schema.
@@ -264,17 +293,19 @@ class JdbcTarget:
             statements = [self.dialect.drop_table(table), self.dialect.create_table(table, schema)]
             if "." in table:
                 self.execute(self.dialect.create_schema(table.split(".")[0]))
-        staging = self.dialect.staging_name(table)
+        staging = self._staging_name(table)
         retry(lambda: self._write(df, staging, "overwrite"))
-        self.run_together([*statements, self.dialect.insert_select(table, staging, df.columns), self.dialect.drop_table(staging)])
+        self._load([*statements, self.dialect.insert_select(table, staging, df.columns)], staging)
 
     def merge(self, net: DataFrame, table: str, keys: Sequence[str], *, schema: StructType | None = None) -> None:
-        """Stage net changes and apply them in one `MERGE`, in one transaction with dropping the staging table.
+        """Stage net changes and apply them in one `MERGE`.
 
-        A missing target is created first from `schema` (or the changes' own columns).
+        A missing target is created first from `schema`. Columns go by the trimmed,
+        lower-case names that created tables have.
         """
+        net, keys = standardize_columns(net), [standardize_name(k) for k in keys]
         if schema is not None:
             exists = f"IF OBJECT_ID('{table.replace(chr(39), chr(39) * 2)}') IS NULL "
             self.execute(exists + self.dialect.create_table(table, schema))
         staging = self.stage(net, table)
-        self.run_together([self.dialect.merge(table, staging, keys, net.columns), self.dialect.drop_table(staging)])
+        self._load([self.dialect.merge(table, staging, keys, net.columns)], staging)
