@@ -219,6 +219,17 @@ def test_exact_formats_match_plain_patterns(spark):
             assert not any(start < b and a < stop for a, _, b in want)
 
 
+def test_dates_book_numbers_and_versions_are_not_personal(spark):
+    # All numbers are made up for the test.
+    ordinary = ["2024-01-15 12", "15.01.2024 08", "2023.12.31", "978-3-16-148410-0", "9783161484100", "0-306-40615-2", "10.20.300.400", "1.22.333.4444.5"]
+    personal = [f"Call +49 30 {i:07d} or write to card 4111 1111 1111 1111 from 10.0.0.{i % 250}, item {i}" for i in range(300)]
+    near = "my card is 4111 1111 1111 1112"
+    docs = spark.createDataFrame(list(enumerate([f"It was {o} then" for o in ordinary] + personal + [near])), "doc_id int, text string")
+    added = {r.doc_id: r.added for r in personal_data.find_personal_data(docs).collect()}
+    assert all(added[i] == [] for i in range(len(ordinary)))
+    assert [near[s.start : s.stop] for s in added[len(added) - 1]] == ["4111 1111 1111 1112"]
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([(1, "é mail a@b.cd, host 1.2.3.4"), (2, "none")], "doc_id long, text string")
     found = docs.join(personal_data.find_personal_data(docs), "doc_id")

@@ -29,7 +29,15 @@ PATTERNS = {
 #: Any number of two digits or more, with the marks that may group it.
 NUMBER = r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])++"
 IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
-
+_DAY = "(?:0?[1-9]|[12][0-9]|3[01])"
+#: Numbers that say what they are by their form: dates, maybe with a time, book numbers, and four dotted parts that are no address.
+ORDINARY = "|".join([
+    rf"^[(]?(?:19|20)[0-9]{{2}}([.-]){_DAY}\1{_DAY}(?![0-9])",
+    rf"^[(]?{_DAY}([.-]){_DAY}\2(?:19|20)[0-9]{{2}}(?![0-9])",
+    r"^97[89](?:[\x20-]?[0-9]){10}$",
+    r"^(?=(?:-?[0-9]){10}$)[0-9]{1,5}-[0-9]+-[0-9]+-[0-9]$",
+    r"^(?!(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$)[0-9]+(?:\.[0-9]+){3,}$",
+])
 
 #: Matches that are handled together; the work for a text of n matches grows with n, not with its square.
 BLOCK = 256
@@ -121,10 +129,11 @@ def propose(text: Column, worth: Column) -> Column:
     def candidates(hit: Column) -> Column:
         few = F.length(digits(hit["found"])) < 7
         inside = hit["before"].rlike(r"[\p{L}_]") | hit["after"].rlike(r"[\p{L}_]")
+        known = hit["found"].rlike(ORDINARY)
 
         def candidate(kind: str) -> Column:
             seen = sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(features(kind, hit))), F.lit(0))
-            return F.struct(F.lit(KINDS.index(kind)).alias("kind"), hit["start"].alias("start"), hit["stop"].alias("stop"), seen.cast("int").alias("seen"), (few | inside).alias("ordinary"))
+            return F.struct(F.lit(KINDS.index(kind)).alias("kind"), hit["start"].alias("start"), hit["stop"].alias("stop"), seen.cast("int").alias("seen"), (few | inside | known).alias("ordinary"))
 
         return F.array(*[candidate(k) for k in KINDS[1:]])
 
@@ -175,7 +184,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Spans of personal data in every row's whole text.
 
     Matches of one kind do not overlap; those of different kinds may. What the
-    trees add overlaps neither an exact span nor a better scored addition. A null
+    trees add overlaps neither an exact span nor a better scored addition, and is
+    never a date, a book number or a version such as 10.20.300.400. A null
     text counts as empty and has no spans. Rows may repeat; other columns are
     ignored, and an empty table gives an empty result.
 
