@@ -9,7 +9,6 @@ from tidewater.functions.encoding import decimal_from_base64, decimal_from_bytes
 from tidewater.jobs.feed_jobs import LATEST_CHANGES_COMPOSITE_SQL, LATEST_CHANGES_SQL
 from tidewater.jobs.finvault import ACCOUNT_KEYS, HOLDING_KEYS, lake
 from tidewater.operators.changes import CHANGE_TYPE, DELETE, latest_changes
-from tidewater.sinks.jdbc import size_for_write
 from tidewater.sinks.tables import VersionedTable
 from tidewater.sources.lake import work_dir
 
@@ -32,7 +31,7 @@ def refresh_positions_report(spark: SparkSession, root: str) -> DataFrame:
     lk = lake(spark, root)
     report = live_positions(lk.table("holding_feed"), lk.table("account_feed"))
     table = VersionedTable(spark, f"{work_dir(spark, 'refresh_positions_report')}/reports/positions")
-    table.write(size_for_write(report, report.count()))
+    table.write(report)
     return table.read(report.schema)
 
 

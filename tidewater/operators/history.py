@@ -56,7 +56,10 @@ def with_state_at(
     changes = changes.groupBy(*keys, COMMIT_VERSION, COMMIT_TIMESTAMP).agg(F.max_by(state, pick_order(changes)).alias("__state"))
     changes = changes.select(*keys, moment.cast("long").alias("__at"), "__state")
     asked = rows.select(*keys, at.cast("long").alias("__at"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("__row"))
-    events = changes.unionByName(asked, allowMissingColumns=True).withColumn("__block", F.floor(F.col("__at") / block))
+    # Rows without a key have no state to find; by moment they spread over all tasks.
+    keyless = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    place = F.when(keyless, F.col("__at")).otherwise(F.floor(F.col("__at") / block))
+    events = changes.unionByName(asked, allowMissingColumns=True).withColumn("__block", place)
 
     upto = Window.partitionBy(*keys, "__block").orderBy("__at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*keys).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
