@@ -20,6 +20,8 @@ from tidewater.operators import snapshots
 
 #: Slots for keys. The bitmap has one row for every 64 of them, at most 262,144 rows or some 4 MB.
 SLOTS = 1 << 24
+#: Slots for digests. Every task passes on one digest a slot, so fewer slots mean less to shuffle, and more rows in each slot that differs.
+DIGESTS = 1 << 16
 
 
 def _slot(df: DataFrame, types: dict[str, DataType], slots: int) -> Column:
@@ -58,26 +60,26 @@ def apply_few_changes(target: DataFrame, net: DataFrame, keys: str | Sequence[st
     return merged.unionByName(_split(target, slot, bitmap, False))
 
 
-def differing_slots(old: DataFrame, new: DataFrame, keys: Sequence[str], slots: int = SLOTS) -> DataFrame:
+def differing_slots(old: DataFrame, new: DataFrame, keys: Sequence[str], slots: int = DIGESTS) -> DataFrame:
     """Slots whose rows are not the same in two tables of equal columns.
 
-    A slot's digest is the number of its rows and two sums over their 64-bit
-    hashes, so the order of rows does not matter and copies count.
+    A slot's digest is the number of its rows and the sums of both halves of their
+    64-bit hashes, so the order of rows does not matter and copies count.
     """
     types = {k: old.schema[k].dataType for k in keys}
 
     def digests(df: DataFrame, sign: int) -> DataFrame:
         values = [hashable(F.col(f"`{f.name}`").cast(old.schema[f.name].dataType), old.schema[f.name].dataType) for f in df.schema.fields]
-        first, second = F.xxhash64(*values), F.xxhash64(F.lit(1), *values)
-        sums = [F.sum(h.cast("decimal(20,0)") * sign) for h in (first, second)]
-        return df.groupBy(_slot(df, types, slots).alias("slot")).agg(F.sum(F.lit(sign)).alias("n"), sums[0].alias("a"), sums[1].alias("b"))
+        hashed = df.select(_slot(df, types, slots).alias("slot"), F.xxhash64(*values).alias("hash"))
+        upper, lower = F.shiftright("hash", 32), F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF))
+        return hashed.groupBy("slot").agg(F.sum(F.lit(sign)).alias("n"), F.sum(upper * sign).alias("a"), F.sum(lower * sign).alias("b"))
 
     # Equal slots cancel out.
     both = digests(old, 1).unionByName(digests(new, -1))
     return both.groupBy("slot").agg(*[F.sum(c).alias(c) for c in "nab"]).where("n <> 0 or a <> 0 or b <> 0").select("slot")
 
 
-def diff_similar_snapshots(old: DataFrame, new: DataFrame, keys: str | Sequence[str], version: int = 1, slots: int = SLOTS) -> DataFrame:
+def diff_similar_snapshots(old: DataFrame, new: DataFrame, keys: str | Sequence[str], version: int = 1, slots: int = DIGESTS) -> DataFrame:
     """:func:`~tidewater.operators.snapshots.diff_snapshots` for two snapshots that are mostly the same.
 
     Only rows in slots with different digests are joined, so two equal
