@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections import defaultdict
@@ -230,6 +231,16 @@ def test_dates_book_numbers_and_versions_are_not_personal(spark):
     assert [near[s.start : s.stop] for s in added[len(added) - 1]] == ["4111 1111 1111 1112"]
 
 
+def test_counts_go_by_kind_not_by_place(spark, scratch):
+    # The addresses and numbers are made up for the test.
+    texts = ["from 10.0.0.1", "a@b.cd, e@f.gh and 4111 1111 1111 1111", "+49 170 1234567 or +49 170 7654321, x@y.zz", None, "1.2." * 20_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in personal_data.personal_data(spark, scratch).collect()}
+    counts = {i: (r.n_email, r.n_ip, r.n_card, r.n_phone) for i, r in found.items()}
+    assert counts == {0: (0, 1, 0, 0), 1: (2, 0, 1, 0), 2: (1, 0, 0, 2), 3: (0, 0, 0, 0), 4: (0, 10_000, 0, 0)}
+    assert found[0].base_sha256 == hashlib.sha256(b"ip:5:13").hexdigest()
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([(1, "é mail a@b.cd, host 1.2.3.4"), (2, "none")], "doc_id long, text string")
     found = docs.join(personal_data.find_personal_data(docs), "doc_id")

@@ -36,7 +36,7 @@ ORDINARY = "|".join([
     rf"^[(]?{_DAY}([.-]){_DAY}\2(?:19|20)[0-9]{{2}}(?![0-9])",
     r"^97[89](?:[\x20-]?[0-9]){10}$",
     r"^(?=(?:-?[0-9]){10}$)[0-9]{1,5}-[0-9]+-[0-9]+-[0-9]$",
-    r"^(?!(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$)[0-9]+(?:\.[0-9]+){3,}$",
+    r"^(?!(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$)[0-9]++(?:\.[0-9]++){3,}+$",
 ])
 
 #: Matches that are handled together; the work for a text of n matches grows with n, not with its square.
@@ -247,5 +247,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["stop"])), ",")
 
-    numbers = [F.size(F.filter("exact", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    def number(k: int) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == k)).cast("long")
+
+    numbers = [number(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *numbers, F.sha2(written(F.col("exact")).cast("binary"), 256).alias("base_sha256"), written(F.array_sort(F.concat("exact", "added"))).alias("spans"))
