@@ -235,3 +235,16 @@ def test_empty_text_and_null_stay_apart_in_partition_columns(spark, scratch):
     files.export_partitioned(df, f"{scratch}/by_k", partition_by="k", file_count=2)
     back = files.read_partitioned(spark, f"{scratch}/by_k", df.schema, "k")
     assert back.columns == df.columns and {(r.k, r.n) for r in back.collect()} == {(v, i) for i, v in enumerate(values)}
+
+
+def test_many_tasks_read_one_csv_file(spark, scratch):
+    # Made up for the test: text with line breaks, quotes and separators.
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "concat('a\nb \"', id, '\", ', repeat('x', 50)) AS note", "array(id) AS ids")
+    for name, options in (("plain", {}), ("packed", {"compression": "gzip", "header": "false"})):
+        root = f"{scratch}/{name}.har"
+        out = files.export_single_file(rows, f"{root}/out/rows.csv", "csv", options=options)
+        back = files.read_typed_csv(spark, out.path, rows.schema, options, pieces=out.pieces, archive=root)
+        assert len(out.pieces) == 8 and len(back.inputFiles()) == 8
+        assert sorted(back.collect()) == rows.collect()
+        whole = files.read_typed_csv(spark, out.path, rows.schema, options)
+        assert whole.exceptAll(back).isEmpty() and back.exceptAll(whole).isEmpty()

@@ -62,14 +62,14 @@ PARTNER_CSV = {
 def partner_csv_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Pending accounts changes as one gzip CSV file in a partner's own dialect, read back with its types."""
     lk = lake(spark, root)
-    work = work_dir(spark, "partner_csv_delivery")
+    work = f"{work_dir(spark, 'partner_csv_delivery')}.har"  # so named, it can show the file's pieces to many tasks
     feed = lk.table("account_feed")
     outcome = ex.incremental_export(feed, lk.table("table_history"), _store(spark, root, work), ACCOUNTS,
                                     f"{work}/exports/partner/accounts", fmt="csv", options=PARTNER_CSV)
     rows = drop_change_metadata(feed)
     if outcome.status != "exported":
         return rows.limit(0)
-    return files.read_typed_csv(spark, outcome.path, rows.schema, PARTNER_CSV)
+    return files.read_typed_csv(spark, outcome.path, rows.schema, PARTNER_CSV, pieces=outcome.pieces, archive=work)
 
 
 def export_net_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -208,11 +208,11 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
     """Middle-range account changes written as CSV and read back as text."""
     feed = lake(spark, root).table("account_feed")
     batch = _middle_batch(feed).select(*CSV_COLUMNS)
-    work = work_dir(spark, "export_csv")
+    work = f"{work_dir(spark, 'export_csv')}.har"  # so named, it can show the file's pieces to many tasks
     path = f"{work}/exports/silver/accounts/accounts.csv"
-    files.export_single_file(batch, path, "csv")
+    written = files.export_single_file(batch, path, "csv")
     text_schema = StructType([StructField(c, StringType()) for c in CSV_COLUMNS])
-    return files.read_export(spark, path, "csv", text_schema)
+    return files.read_csv_pieces(spark, path, written.pieces, work, text_schema)
 
 
 def export_parquet(spark: SparkSession, root: str) -> DataFrame:

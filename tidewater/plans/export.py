@@ -39,6 +39,8 @@ class ExportOutcome:
     rows: int = 0
     path: str | None = None
     error: str | None = None
+    #: Where whole rows lie in a single CSV file, for reading it by many tasks.
+    pieces: list[tuple[int, int]] = dataclasses.field(default_factory=list)
 
 
 class ExportRunError(RuntimeError):
@@ -109,7 +111,8 @@ def run_export(
     result = export_single_file(batch, path, fmt, options=options, keep_metadata=keep_metadata)
     if store is not None:
         store.save_versions(version_update(feed.sparkSession, [(source_table, destination, max_version, run_time)]))
-    return ExportOutcome(source_table, "exported", fmt, min_version, max_version, result.record_count, result.path)
+    return ExportOutcome(source_table, "exported", fmt, min_version, max_version, result.record_count, result.path,
+                         pieces=result.pieces)
 
 
 def incremental_export(

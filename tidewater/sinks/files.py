@@ -76,6 +76,8 @@ class ExportResult:
     record_count: int
     max_commit_version: int | None
     files: int = 1
+    #: Start and length of the pieces with whole rows that a single CSV file was joined from.
+    pieces: list[tuple[int, int]] = dataclasses.field(default_factory=list)
 
 
 def default_file_name(table: str, run_time: _dt.datetime, suffix: str | None = None) -> str:
@@ -151,6 +153,7 @@ def export_single_file(
     observed, obs = _observed(df)
     data = observed if keep_metadata else observed.drop(*[c for c in FEED_COLUMNS if c in observed.columns])
     merged = f"{staging}/merged"
+    pieces = []
     try:
         if fmt == "json":
             lines = json_lines(data).select(F.concat(F.lit("  "), F.col("value"), F.lit(",")).alias("value"))
@@ -168,7 +171,7 @@ def export_single_file(
             if codec == "gzip":  # joined gzip streams read as one
                 header = gzip.compress(header)
                 path = path if path.endswith(".gz") else f"{path}.gz"
-            _join_parts(fs, f"{staging}/parts", merged, head=header, empty=header)
+            pieces = _join_parts(fs, f"{staging}/parts", merged, head=header, empty=header)
         else:
             opts = {"compression": DEFAULT_COMPRESSION, **(options or {})}
             data.repartition(1).write.options(**opts).parquet(f"{staging}/parts")
@@ -181,17 +184,16 @@ def export_single_file(
         if fs.exists(staging):
             fs.delete(staging)
     m = obs.get
-    return ExportResult(path, fmt, int(m.get("record_count") or 0), m.get("max_commit_version"))
+    return ExportResult(path, fmt, int(m.get("record_count") or 0), m.get("max_commit_version"), pieces=pieces)
 
 
 def _join_parts(fs: FileSystem, folder: str, target: str, *, head: bytes = b"", tail: bytes = b"",
-                trim_last: int = 0, empty: bytes = b"") -> None:
+                trim_last: int = 0, empty: bytes = b"") -> list[tuple[int, int]]:
     parts = [(int(name.split("-")[1]), full) for name, full, is_dir, size in fs.list(folder)
              if not is_dir and name.startswith("part-") and size > 0]
     if not parts:
-        fs.concat_files([], target, head=empty)
-        return
-    fs.concat_files([p for _, p in sorted(parts)], target, head=head, tail=tail, trim_last=trim_last)
+        return fs.concat_files([], target, head=empty)
+    return fs.concat_files([p for _, p in sorted(parts)], target, head=head, tail=tail, trim_last=trim_last)
 
 
 def export_partitioned(
@@ -269,9 +271,9 @@ def partition_columns(partition_by: str | list[str] | None) -> list[str]:
     return [c.strip() for c in items if c.strip()]
 
 
-def read_export(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None,
+def read_export(spark: SparkSession, path: str | list[str], fmt: str, schema: StructType | None = None,
                 options: dict[str, str] | None = None) -> DataFrame:
-    """Read an export back: a single file or a folder, in its format."""
+    """Read an export back: a single file, several, or a folder, in its format."""
     fmt = export_format(fmt)
     reader = spark.read
     if schema is not None:
@@ -288,18 +290,35 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema: StructType | N
         return reader.options(**opts).csv(path)
     if fmt == "json":
         return reader.options(**dict(JSON_OPTIONS, multiLine="true", **(options or {}))).json(path)
-    return reader.parquet(path)
+    return reader.parquet(*([path] if isinstance(path, str) else path))
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType, options: dict[str, str] | None = None) -> DataFrame:
+def read_csv_pieces(spark: SparkSession, path: str, pieces: list[tuple[int, int]], archive: str, schema: StructType,
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """Read a single CSV file back by many tasks, where its text holds line breaks or it is compressed.
+
+    Spark gives such a file to one task. `pieces` comes from the result of the
+    export that wrote it; `archive` is a folder above the file whose name ends
+    in `.har` (see :meth:`FileSystem.show_pieces`). A file without pieces, or
+    with blanks in its path, is read by one task.
+    """
+    if not pieces or " " in path:
+        return read_export(spark, path, "csv", schema, options)
+    found = FileSystem(spark).show_pieces(path, pieces, archive)
+    return read_export(spark, found, "csv", schema, dict(options or {}, header="false"))
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, options: dict[str, str] | None = None, *,
+                   pieces: list[tuple[int, int]] | None = None, archive: str = "") -> DataFrame:
     """Read a CSV export back into the types it was written from.
 
     Arrays, maps and structs return from their JSON text, bytes from base64.
-    `options` are those the file was written with.
+    `options` are those the file was written with. With `pieces` and `archive`
+    many tasks read a single file, as in :func:`read_csv_pieces`.
     """
     coded = {f.name for f in schema.fields if is_nested(f.dataType) or isinstance(f.dataType, BinaryType)}
     flat = StructType([StructField(f.name, StringType() if f.name in coded else f.dataType) for f in schema.fields])
-    rows = read_export(spark, path, "csv", flat, options)
+    rows = read_csv_pieces(spark, path, pieces or [], archive, flat, options)
 
     def restored(name: str, dt: DataType) -> Column:
         c = F.col(f"`{name}`")

@@ -7,6 +7,7 @@ metadata files; table data is always read and written by Spark tasks.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote_plus
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -131,10 +132,33 @@ class FileSystem:
         finally:
             stream.close()
 
+    def show_pieces(self, path: str, pieces: list[tuple[int, int]], archive: str) -> list[str]:
+        """Addresses under which the pieces (start, length) of a file can be read as files of their own.
+
+        Nothing is copied: `archive`, a folder above the file whose name ends in
+        `.har`, gets the index of a Hadoop archive that lists the pieces. It can
+        hold one index. The piece files end in the file's name, by which readers
+        know how to decompress them.
+        """
+        fs = self._fs(path)
+        root, source = (fs.makeQualified(self._path(p)) for p in (archive, path))
+        inner = source.toUri().getPath()[len(root.toUri().getPath()) + 1:]
+        names = [f"{i:06d}-{source.getName()}" for i in range(len(pieces))]
+        about = quote_plus("0 420 - -")  # time, rights, owner and group
+        lines = [" ".join(["%2F", "dir", about, "0", "0", *map(quote_plus, names)])]
+        lines += [f"{quote_plus('/' + n)} file {inner} {start} {length} {about}" for n, (start, length) in zip(names, pieces, strict=True)]
+        index = "".join(f"{line}\n" for line in lines)
+        self.write_text(f"{archive}/_index", index, overwrite=False)
+        self.write_text(f"{archive}/_masterindex", f"3 \n0 {2**31 - 1} 0 {len(index.encode())} \n", overwrite=False)
+        store = root.toUri()
+        return [f"har://{store.getScheme()}-{store.getAuthority() or 'localhost'}{store.getPath()}/{n}" for n in names]
+
     def concat_files(self, parts: list[str], target: str, *, head: bytes = b"", tail: bytes = b"",
-                     trim_last: int = 0) -> None:
+                     trim_last: int = 0) -> list[tuple[int, int]]:
         """Write `head`, the bytes of every part in order, and `tail` into one new file.
 
+        Returns where each part's bytes lie in it: start and length.
+
         `trim_last` bytes are dropped from the end of the last part. Bytes are
         streamed through a fixed-size buffer with Hadoop's `IOUtils`, so memory
         stays flat whatever the size of the parts.
@@ -142,6 +166,7 @@ class FileSystem:
         copy = self._jvm.org.apache.commons.io.IOUtils
         fs_out = self._plain_fs(target)
         out = fs_out.create(self._path(target), True)
+        pieces, at = [], len(head)
         try:
             if head:
                 out.write(bytearray(head))
@@ -155,7 +180,10 @@ class FileSystem:
                     copy.copyLarge(stream, out, 0, take)
                 finally:
                     stream.close()
+                pieces.append((at, take))
+                at += take
             if tail:
                 out.write(bytearray(tail))
         finally:
             out.close()
+        return pieces
